@@ -32,3 +32,14 @@ def write_table(df: DataFrame, path: str, partition_col: str | None = None, mode
     if partition_col:
         writer = writer.partitionBy(partition_col)
     writer.parquet(path)
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and read it back, cutting the lineage.
+
+    Iterative consumers (tree boosting, cross-validation) then rescan a
+    plain Parquet table instead of re-running the plan that built it, and a
+    lost executor only costs a re-read of the shared folder.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
