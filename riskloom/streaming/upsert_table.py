@@ -41,13 +41,15 @@ class BucketedUpsertTable:
         except Exception:
             return None
 
-    def _locations(self, before: int | None = None) -> list[str]:
+    def _locations(self, before: int | None = None, buckets: list[int] | None = None) -> list[str]:
         """Folder of each bucket's newest version (older than batch ``before`` if given)."""
         manifest = self._manifest()
         if manifest is None:
             return []
         if before is not None:
             manifest = manifest.where(F.col("batch_id") < before)
+        if buckets is not None:
+            manifest = manifest.where(F.col("bucket").isin(buckets))
         # One row per bucket: at most ``buckets`` small rows reach the driver.
         latest = manifest.groupBy("bucket").agg(F.max("batch_id").alias("batch_id")).collect()
         return [f"{self.path}/data/batch_id={r['batch_id']}/bucket={r['bucket']}" for r in latest]
@@ -55,8 +57,9 @@ class BucketedUpsertTable:
     def bucket_of(self) -> F.Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        paths = self._locations(before)
+    def read(self, before: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+        """The current table (or its state before batch ``before``; only ``buckets`` if given)."""
+        paths = self._locations(before, buckets)
         empty = self.spark.createDataFrame([], self.schema)
         if not paths:
             return empty
@@ -65,13 +68,16 @@ class BucketedUpsertTable:
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch: rewrite only the buckets its keys fall into."""
         batch = batch.select(*[f.name for f in self.schema.fields]).withColumn("bucket", self.bucket_of())
-        touched = batch.select("bucket").distinct()
-        state = self.read(before=batch_id).withColumn("bucket", self.bucket_of())
-        state = state.join(F.broadcast(touched), "bucket", "left_semi")
-        merged = self.merge(state.unionByName(batch))
-        out = f"{self.path}/data/batch_id={batch_id}"
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-               .partitionBy("bucket").parquet(out))
-        written = self.spark.read.parquet(out).select("bucket").distinct()
-        (written.select(F.lit(batch_id).cast("long").alias("batch_id"), F.col("bucket").cast("int"))
-                .write.mode("append").parquet(self.manifest_path))
+        batch = batch.persist()
+        # The touched buckets are at most ``buckets`` rows.
+        touched = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
+        if touched:
+            # Only the files of the touched buckets are read and rewritten.
+            state = self.read(before=batch_id, buckets=touched).withColumn("bucket", self.bucket_of())
+            merged = self.merge(state.unionByName(batch))
+            out = f"{self.path}/data/batch_id={batch_id}"
+            (merged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+                   .partitionBy("bucket").parquet(out))
+            rows = [(int(batch_id), int(b)) for b in touched]
+            self.spark.createDataFrame(rows, MANIFEST_SCHEMA).write.mode("append").parquet(self.manifest_path)
+        batch.unpersist()
