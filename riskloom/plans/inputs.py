@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import gold, silver
+from riskloom.session import fresh_work_dir
+from riskloom.sources.sinks import write_by_month
 from riskloom.sources.tables import read_raw
 
 
@@ -16,8 +18,8 @@ def silver_table(spark: SparkSession, root: str, name: str, month=None) -> DataF
     return silver.SILVER_CLEANERS[name](read_raw(spark, root, name), month)
 
 
-def feature_store(spark: SparkSession, root: str) -> DataFrame:
-    """Gold feature rows of every month, built from the raw tables under ``root``."""
+def feature_store_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The lazy plan of the gold feature rows of every month."""
     return gold.feature_store(
         silver_table(spark, root, "features_attributes"),
         silver_table(spark, root, "features_financials"),
@@ -26,6 +28,21 @@ def feature_store(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def feature_store(spark: SparkSession, root: str) -> DataFrame:
+    """Gold feature rows of every month, built from the raw tables under ``root``.
+
+    The table is written once, partitioned by month, to the shared work
+    folder and read back, as the gold layer would be: jobs that scan it
+    several times (baseline and current months, numeric and categorical
+    drift) then prune partitions of a stored table instead of rebuilding
+    the joins and aggregates each time.
+    """
+    plan = feature_store_plan(spark, root)
+    path = f"{fresh_work_dir(spark, 'gold')}/feature_store"
+    write_by_month(plan, path)
+    return spark.read.schema(plan.schema).parquet(path).select(*plan.columns)
+
+
 def label_store(spark: SparkSession, root: str) -> DataFrame:
     """Gold label rows of every month."""
     return gold.label_store(silver_table(spark, root, "lms_loan_daily"))

@@ -5,18 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators import gold, ledger
+from riskloom.operators import ledger
 from riskloom.plans.inputs import raw, silver_table
-from riskloom.session import fresh_work_dir
-from riskloom.sources.sinks import read_by_month, write_by_month
-
-
-def gold_label_store(spark: SparkSession, root: str) -> DataFrame:
-    """Delayed month-four labels of every month, written per month and read back."""
-    labels = gold.label_store(silver_table(spark, root, "lms_loan_daily"))
-    path = f"{fresh_work_dir(spark, 'gold')}/label_store"
-    write_by_month(labels, path)
-    return read_by_month(spark, path, like=labels)
 
 
 def label_cumulative_mob(spark: SparkSession, root: str) -> DataFrame:

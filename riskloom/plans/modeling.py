@@ -21,7 +21,7 @@ from riskloom.config import (
     TOP_FEATURES,
 )
 from riskloom.operators import drift, gold, ledger, metrics, preprocess, splits, training
-from riskloom.plans.inputs import feature_store, label_store, silver_table
+from riskloom.plans.inputs import feature_store, feature_store_plan, label_store, silver_table
 from riskloom.session import fresh_work_dir
 from riskloom.sources.sinks import materialize, write_by_month, write_table
 
@@ -95,14 +95,14 @@ def _filled_train(spark, root, as_of):
 def standard_scale(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Mean and population std of each numeric model input over filled train rows."""
     train = _filled_train(spark, root, as_of)
-    store_cols = [c for c in feature_store(spark, root).columns if c not in STORE_META]
+    store_cols = [c for c in feature_store_plan(spark, root).columns if c not in STORE_META]
     numeric = preprocess.numeric_columns(train.select(*store_cols))
     return preprocess.fit_scaler(train, numeric)
 
 
 def assemble_features(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Model input order: imputed numerics, one-hot columns, then every other feature."""
-    store_cols = feature_store(spark, root).columns
+    store_cols = feature_store_plan(spark, root).columns
     vocab = one_hot_sorted(spark, root, as_of)
     order = {c: i for i, c in enumerate(ONE_HOT_COLUMNS)}
     hot = sorted(vocab.collect(), key=lambda r: (order[r["column"]], r["position"]))
@@ -115,7 +115,7 @@ def assemble_features(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF
 def null_profile(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Train columns with nulls but no imputation rule."""
     train = _train_rows(spark, root, as_of)
-    store_cols = feature_store(spark, root).columns
+    store_cols = feature_store_plan(spark, root).columns
     covered = set(IMPUTE_NUMERIC) | set(IMPUTE_CATEGORICAL)
     return preprocess.null_profile(train.select(*store_cols), covered)
 
@@ -186,7 +186,7 @@ def history_training_splits(spark: SparkSession, root: str) -> DataFrame:
 def _fit_inputs(spark, root, as_of):
     """Training rows with split, written once to the shared work folder."""
     rows = training_set(spark, root, as_of)
-    store_cols = feature_store(spark, root).columns
+    store_cols = feature_store_plan(spark, root).columns
     rows = rows.select(*store_cols, "feature_month", "label", "split")
     return materialize(rows, f"{fresh_work_dir(spark, 'training')}/rows")
 

@@ -272,3 +272,24 @@ def baseline_deciles(spark: SparkSession, root: str, start: str = BASELINE_WINDO
     edges = drift.decile_edges(long, ["variable"])
     names = spark.createDataFrame([(v,) for v in DRIFT_NUMERIC], "variable string")
     return names.join(edges, "variable", "left").select("variable", F.col("edges").alias("quantiles"))
+
+
+def monitoring_documents(reports: DataFrame, stability: DataFrame) -> DataFrame:
+    """Report rows with that month's drift rows attached as a sorted array of structs.
+
+    The drift rows of the report's label month (when the outcomes became
+    known) are nested under ``psi_summary``; one report per run month.
+    """
+    drift_rows = stability.groupBy(F.col("curr_snapshot").alias("label_snapshot")).agg(
+        F.sort_array(F.collect_list(F.struct("variable", "type", "ref_snapshot", "psi", "csi",
+                                             "psi_category", "csi_category"))).alias("psi_summary"))
+    return reports.join(drift_rows, "label_snapshot", "left")
+
+
+def write_monitoring_reports(spark: SparkSession, root: str, out_dir: str, version: str | None = None,
+                             baseline: str = DRIFT_BASELINE) -> DataFrame:
+    """Write one JSON report per run (label) month, replacing only those months; return them."""
+    docs = monitoring_documents(monitoring_report(spark, root, version), stability_report(spark, root, baseline))
+    (docs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("label_snapshot").json(out_dir))
+    return spark.read.schema(docs.schema).json(out_dir)

@@ -122,7 +122,7 @@ def monthly_cycle(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DA
         steps.append(("score", spark.read.parquet(f"{work}/predictions").count()))
     else:
         steps.append(("score", 0))
-    reports = monitoring.monitoring_report(spark, root).where(
+    reports = monitoring.write_monitoring_reports(spark, root, f"{work}/reports").where(
         F.col("label_snapshot") == F.to_date(F.lit(run_date)))
     steps.append(("monitor", reports.count()))
     return spark.createDataFrame([(run_date, s, n) for s, n in steps], "run_date string, step string, rows long") \
