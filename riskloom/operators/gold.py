@@ -62,15 +62,18 @@ def new_loans(ledger: DataFrame) -> DataFrame:
                   .withColumn("snapshot_date", F.col("loan_start_date")))
 
 
-def months_with_history(clickstream: DataFrame, months: DataFrame, lookback: int = LOOKBACK_MONTHS) -> DataFrame:
-    """The months (column ``snapshot_date``) whose ``lookback`` prior months all have activity."""
-    have = clickstream.select(F.col("snapshot_date").alias("_m")).distinct()
-    need = months.select("snapshot_date").distinct().select(
-        "snapshot_date", F.explode(F.sequence(F.lit(1), F.lit(lookback))).alias("_k"))
-    need = need.withColumn("_m", F.add_months("snapshot_date", -F.col("_k")))
-    return (need.join(have, "_m", "left_semi")
-                .groupBy("snapshot_date").count()
-                .where(F.col("count") == lookback).select("snapshot_date"))
+def months_with_history(activity_months: DataFrame, lookback: int = LOOKBACK_MONTHS) -> DataFrame:
+    """Months (column ``snapshot_date``) whose ``lookback`` prior months all have activity.
+
+    ``activity_months`` holds the distinct activity months; each is spread
+    to the months it serves as history for, and a month is ready when all
+    ``lookback`` of them are present. Only month lists are involved.
+    """
+    have = activity_months.select(F.col("snapshot_date").alias("_m")).distinct()
+    serves = have.select(F.explode(F.sequence(F.lit(1), F.lit(lookback))).alias("_k"), "_m")
+    return (serves.select(F.add_months("_m", F.col("_k")).alias("snapshot_date"))
+                  .groupBy("snapshot_date").count()
+                  .where(F.col("count") == lookback).select("snapshot_date"))
 
 
 def activity_by_month(clickstream: DataFrame, measures=ACTIVITY_MEASURES) -> DataFrame:
@@ -89,24 +92,22 @@ def activity_by_month(clickstream: DataFrame, measures=ACTIVITY_MEASURES) -> Dat
 
 
 def lookback_activity(clickstream: DataFrame, loans: DataFrame, measures=ACTIVITY_MEASURES,
-                      lookback: int = LOOKBACK_MONTHS) -> DataFrame:
-    """``avg_<m>_L3M``, ``sum_<m>_L3M`` and ``<m>_LM`` per loan.
+                      lookback: int = LOOKBACK_MONTHS, monthly: DataFrame | None = None) -> DataFrame:
+    """``avg_<m>_L3M``, ``sum_<m>_L3M`` and ``<m>_LM`` per loan (null without activity).
 
     The range condition ``start - 3 months <= snapshot < start`` is turned
     into an equi-join: each loan is expanded to its three lookback months and
-    joined to activity pre-aggregated per customer and month, so the join is
-    hash-partitioned on (customer, month) and no customer's whole history
-    meets in one task.
+    left-joined to activity pre-aggregated per customer and month, so the join
+    is hash-partitioned on (customer, month) and no customer's whole history
+    meets in one task. Every loan of ``loans`` keeps one output row.
     """
-    monthly = activity_by_month(clickstream, measures)
-    wanted = loans.select(*KEYS).distinct().select(
-        *KEYS, F.explode(F.sequence(F.lit(1), F.lit(lookback))).alias("_k"))
+    monthly = monthly if monthly is not None else activity_by_month(clickstream, measures)
+    wanted = loans.select(*KEYS, F.explode(F.sequence(F.lit(1), F.lit(lookback))).alias("_k"))
     wanted = wanted.withColumn("snapshot_date", F.add_months("loan_start_date", -F.col("_k")))
-    joined = wanted.join(monthly, ["Customer_ID", "snapshot_date"], "inner")
+    joined = wanted.join(monthly, ["Customer_ID", "snapshot_date"], "left")
     aggs = []
     for m in measures:
-        total = F.sum(f"_s_{m}")
-        aggs.append(F.try_divide(total, F.sum(f"_c_{m}")).alias(f"avg_{m}_L3M"))
+        aggs.append(F.try_divide(F.sum(f"_s_{m}"), F.sum(f"_c_{m}")).alias(f"avg_{m}_L3M"))
     for m in measures:
         aggs.append(F.sum(f"_s_{m}").alias(f"sum_{m}_L3M"))
     for m in measures:
@@ -131,17 +132,17 @@ def feature_store(attributes: DataFrame, financials: DataFrame, clickstream: Dat
     all three months before it have activity; otherwise it yields no rows.
     Static features come from the snapshot equal to the loan's start month
     (left join, so a loan without them keeps nulls); activity features are
-    zero when there is no activity.
+    zero when there is no activity. Each input is scanned once: the loans
+    flow through the lookback aggregate and then meet the static features.
     """
-    loans = new_loans(ledger)
-    ready = months_with_history(clickstream, loans)
-    loans = loans.join(F.broadcast(ready), "snapshot_date", "left_semi")
-    static = static_features(attributes, financials)
-    store = loans.join(static, ["Customer_ID", "snapshot_date"], "left")
-    activity = lookback_activity(clickstream, loans, measures)
-    store = store.join(activity, KEYS, "left")
+    monthly = activity_by_month(clickstream, measures)
+    ready = months_with_history(monthly.select("snapshot_date"))
+    loans = new_loans(ledger).join(F.broadcast(ready), "snapshot_date", "left_semi")
+    activity = lookback_activity(clickstream, loans, measures, monthly=monthly)
     activity_cols = [c for c in activity.columns if c not in KEYS]
-    store = store.fillna(0, subset=activity_cols)
+    store = (activity.withColumn("snapshot_date", F.col("loan_start_date"))
+                     .join(static_features(attributes, financials), ["Customer_ID", "snapshot_date"], "left")
+                     .fillna(0, subset=activity_cols))
     ordered = ["Customer_ID", "loan_start_date", "snapshot_date", *ATTRIBUTE_FEATURES,
                *FINANCIAL_FEATURES, *activity_cols]
     return multi_hot_loan_types(store.select(*ordered))
