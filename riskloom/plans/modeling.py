@@ -45,6 +45,12 @@ def training_set(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) ->
     return splits.training_rows(feats, labels, win)
 
 
+def training_rows(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The joined training rows: keys, feature and label month, split and label."""
+    return training_set(spark, root, as_of).select(
+        "Customer_ID", "loan_start_date", "feature_month", "label_month", "split", "label")
+
+
 def _train_rows(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     return training_set(spark, root, as_of).where(F.col("split") == "train")
 

@@ -286,6 +286,12 @@ def monitoring_documents(reports: DataFrame, stability: DataFrame) -> DataFrame:
     return reports.join(drift_rows, "label_snapshot", "left")
 
 
+def monitoring_document_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every version's reports with drift rows attached, written as JSON per month and read back."""
+    from riskloom.session import fresh_work_dir
+    return write_monitoring_reports(spark, root, f"{fresh_work_dir(spark, 'reports')}/reports")
+
+
 def write_monitoring_reports(spark: SparkSession, root: str, out_dir: str, version: str | None = None,
                              baseline: str = DRIFT_BASELINE) -> DataFrame:
     """Write one JSON report per run (label) month, replacing only those months; return them."""

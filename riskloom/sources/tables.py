@@ -79,3 +79,19 @@ def read_raw(spark: SparkSession, root: str, name: str, declared: bool = True) -
                      else df[field.name].try_cast(field.dataType).alias(field.name))
     extras = [df[c] for c in df.columns if c not in RAW_SCHEMAS[name].fieldNames()]
     return df.select(*casts, *extras)
+
+
+def read_csv(spark: SparkSession, path: str, name: str, null_value: str = "") -> DataFrame:
+    """Read a raw source exported as CSV with a header, typed by its declared schema.
+
+    Values that do not fit the declared type become null (the reader runs in
+    permissive mode), so one bad export line never fails a landing job.
+    ``null_value`` is the export's marker for a missing value; with a marker
+    other than the empty string, empty text stays empty text.
+    """
+    return (spark.read.schema(RAW_SCHEMAS[name])
+                 .option("header", True)
+                 .option("nullValue", null_value)
+                 .option("mode", "PERMISSIVE")
+                 .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+                 .csv(path))
