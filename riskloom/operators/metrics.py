@@ -16,21 +16,33 @@ from pyspark.sql import functions as F
 
 from riskloom.config import ALERT_FLOORS, LABEL_MOB, SCORE_CUTOFF
 from riskloom.functions.cleaning import parse_date
+from riskloom.session import cut_lineage
 
 RANGES_PER_GROUP = 1024
 
 
-def rank_curve(df: DataFrame, group_cols: list[str], score: str = "score", label: str = "label",
-               ranges: int = RANGES_PER_GROUP) -> DataFrame:
-    """Per group and distinct score: class counts at the score and strictly below it.
+def score_points(df: DataFrame, group_cols: list[str], score: str = "score", label: str = "label",
+                 checkpoint: bool = True) -> DataFrame:
+    """Class counts per group and distinct score: ``score``, ``pos``, ``neg``.
 
-    Output columns: group columns, ``score``, ``pos``, ``neg``, ``pos_below``,
-    ``neg_below``, ``n_pos``, ``n_neg`` (group totals).
+    This is the only pass over the scored rows; every metric below is
+    derived from it. The points are checkpointed, because the running sums
+    read them along several branches.
     """
     g = list(group_cols)
     points = df.groupBy(*g, F.col(score).alias("score")).agg(
         F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).alias("pos"),
         F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).alias("neg"))
+    return cut_lineage(points) if checkpoint else points
+
+
+def rank_curve(points: DataFrame, group_cols: list[str], ranges: int = RANGES_PER_GROUP) -> DataFrame:
+    """Per group and distinct score: class counts at the score and strictly below it.
+
+    Output columns: group columns, ``score``, ``pos``, ``neg``, ``pos_below``,
+    ``neg_below``, ``n_pos``, ``n_neg`` (group totals).
+    """
+    g = list(group_cols)
     totals = points.groupBy(*g).agg(F.min("score").alias("_lo"), F.max("score").alias("_hi"),
                                     F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"))
     width = F.col("_hi") - F.col("_lo")
@@ -49,12 +61,9 @@ def rank_curve(df: DataFrame, group_cols: list[str], score: str = "score", label
                           (F.col("_on") + F.coalesce(F.sum("neg").over(inside), F.lit(0))).alias("neg_below")))
 
 
-def auc_ks(df: DataFrame, group_cols: list[str], score: str = "score", label: str = "label") -> DataFrame:
-    """Exact AUC (ties count half) and two-sample KS per group.
-
-    Both are null when a group lacks a class.
-    """
-    curve = rank_curve(df, group_cols, score, label)
+def auc_ks_from_points(points: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Exact AUC (ties count half), Gini and two-sample KS per group; null without both classes."""
+    curve = rank_curve(points, group_cols)
     both = (F.col("n_pos") > 0) & (F.col("n_neg") > 0)
     pairs = F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)
     gap = F.abs((F.col("pos_below") + F.col("pos")) / F.col("n_pos")
@@ -69,14 +78,19 @@ def auc_ks(df: DataFrame, group_cols: list[str], score: str = "score", label: st
                       auc.alias("auc"), (2 * auc - 1).alias("gini"), F.col("ks").cast("double").alias("ks"))
 
 
-def confusion(df: DataFrame, group_cols: list[str], score: str = "score", label: str = "label",
-              cutoff: float = SCORE_CUTOFF) -> DataFrame:
+def auc_ks(df: DataFrame, group_cols: list[str], score: str = "score", label: str = "label") -> DataFrame:
+    """Exact AUC, Gini and KS per group of scored rows."""
+    return auc_ks_from_points(score_points(df, group_cols, score, label), group_cols)
+
+
+def confusion_from_points(points: DataFrame, group_cols: list[str], cutoff: float = SCORE_CUTOFF) -> DataFrame:
     """Confusion counts and accuracy, precision, recall, F1 of class 1 at ``score > cutoff``."""
-    pred = F.col(score) > F.lit(cutoff)
-    actual = F.col(label) == 1
-    counts = df.groupBy(*group_cols).agg(
-        F.count_if(pred & actual).alias("tp"), F.count_if(pred & ~actual).alias("fp"),
-        F.count_if(~pred & actual).alias("fn"), F.count_if(~pred & ~actual).alias("tn"))
+    pred = F.col("score") > F.lit(cutoff)
+    counts = points.groupBy(*group_cols).agg(
+        F.sum(F.when(pred, F.col("pos")).otherwise(0)).cast("long").alias("tp"),
+        F.sum(F.when(pred, F.col("neg")).otherwise(0)).cast("long").alias("fp"),
+        F.sum(F.when(~pred, F.col("pos")).otherwise(0)).cast("long").alias("fn"),
+        F.sum(F.when(~pred, F.col("neg")).otherwise(0)).cast("long").alias("tn"))
     tp, fp, fn, tn = (F.col(c).cast("double") for c in ("tp", "fp", "fn", "tn"))
     precision = F.coalesce(F.try_divide(tp, tp + fp), F.lit(0.0))
     recall = F.coalesce(F.try_divide(tp, tp + fn), F.lit(0.0))
@@ -86,11 +100,22 @@ def confusion(df: DataFrame, group_cols: list[str], score: str = "score", label:
                          precision.alias("precision"), recall.alias("recall"), f1.alias("f1"))
 
 
+def confusion(df: DataFrame, group_cols: list[str], score: str = "score", label: str = "label",
+              cutoff: float = SCORE_CUTOFF) -> DataFrame:
+    """Confusion metrics per group of scored rows (one aggregate pass)."""
+    return confusion_from_points(score_points(df, group_cols, score, label, checkpoint=False), group_cols, cutoff)
+
+
 def performance(df: DataFrame, group_cols: list[str], score: str = "score", label: str = "label",
                 cutoff: float = SCORE_CUTOFF) -> DataFrame:
-    """AUC, Gini, KS and confusion metrics per group, with row and positive counts."""
-    ranked = auc_ks(df, group_cols, score, label)
-    conf = confusion(df, group_cols, score, label, cutoff)
+    """AUC, Gini, KS and confusion metrics per group, with row and positive counts.
+
+    Both metric families come from the same checkpointed score points, so
+    the scored rows are aggregated once.
+    """
+    points = score_points(df, group_cols, score, label)
+    ranked = auc_ks_from_points(points, group_cols)
+    conf = confusion_from_points(points, group_cols, cutoff)
     return (ranked.join(conf, group_cols, "inner")
                   .select(*group_cols, (F.col("n_positive") + F.col("n_negative")).alias("n_loans"),
                           "n_positive", "auc", "gini", "ks", "accuracy", "precision", "recall", "f1"))

@@ -40,9 +40,15 @@ def _window(spark, root, as_of):
 
 
 def training_set(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Feature rows of the nine window months joined to their labels, tagged with split."""
+    """Feature rows of the nine window months joined to their labels, tagged with split.
+
+    The joined rows are written once to the shared work folder and read
+    back, so jobs that use them along several branches (folds, fits,
+    statistics) scan a stored table.
+    """
     feats, labels, win = _window(spark, root, as_of)
-    return splits.training_rows(feats, labels, win)
+    rows = splits.training_rows(feats, labels, win)
+    return materialize(rows, f"{fresh_work_dir(spark, 'training')}/rows")
 
 
 def training_rows(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -136,9 +142,10 @@ def history_loans(spark: SparkSession, root: str, cutoff: str = HISTORY_ORIGINAT
 
 
 def history_train_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Train loans of the whole-history build with their feature-store columns."""
+    """Train loans of the whole-history build with their feature-store columns (stored once)."""
     train = history_loans(spark, root).where(F.col("split") == "train").select(*KEYS)
-    return feature_store(spark, root).join(train, KEYS, "left_semi")
+    rows = feature_store(spark, root).join(train, KEYS, "left_semi")
+    return materialize(rows, f"{fresh_work_dir(spark, 'history')}/train")
 
 
 def impute_rules(spark: SparkSession, root: str) -> DataFrame:
@@ -190,11 +197,10 @@ def history_training_splits(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ training
 
 def _fit_inputs(spark, root, as_of):
-    """Training rows with split, written once to the shared work folder."""
+    """Training rows (feature-store columns, feature month, label, split), stored once."""
     rows = training_set(spark, root, as_of)
     store_cols = feature_store_plan(spark, root).columns
-    rows = rows.select(*store_cols, "feature_month", "label", "split")
-    return materialize(rows, f"{fresh_work_dir(spark, 'training')}/rows")
+    return rows.select(*store_cols, "feature_month", "label", "split")
 
 
 def train_boosted_trees(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -103,13 +103,22 @@ def latest_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def champion_challenger(spark: SparkSession, root: str, a: str = CHAMPION, b: str = CHALLENGER) -> DataFrame:
-    """AUC of two versions over the loans both scored in a month, and the better one."""
+    """AUC of two versions over the loans both scored in a month, and the better one.
+
+    Each loan's two scores are gathered in one aggregate (no self-join), and
+    only loans scored by both versions are unfolded back into scored rows.
+    """
     scored = _scored(spark, root).where(F.col("model_version").isin(a, b))
-    shared = (scored.groupBy("snapshot_date", "loan_id")
-                    .agg(F.count_distinct("model_version").alias("_v"))
-                    .where(F.col("_v") == 2).select("snapshot_date", "loan_id"))
-    common = scored.join(shared, ["snapshot_date", "loan_id"], "left_semi")
-    per = metrics.auc_ks(common, GROUP)
+    paired = (scored.groupBy("snapshot_date", "loan_id")
+                    .agg(F.max(F.when(F.col("model_version") == a, F.col("score"))).alias("_sa"),
+                         F.max(F.when(F.col("model_version") == b, F.col("score"))).alias("_sb"),
+                         F.max("label").alias("label"))
+                    .where(F.col("_sa").isNotNull() & F.col("_sb").isNotNull()))
+    both = paired.select("snapshot_date", "label", F.explode(F.array(
+        F.struct(F.lit(a).alias("model_version"), F.col("_sa").alias("score")),
+        F.struct(F.lit(b).alias("model_version"), F.col("_sb").alias("score")))).alias("_v")).select(
+        "snapshot_date", "label", "_v.model_version", "_v.score")
+    per = metrics.auc_ks(both, GROUP)
     pa = per.where(F.col("model_version") == a).select("snapshot_date", F.col("auc").alias("auc_a"),
                                                        (F.col("n_positive") + F.col("n_negative")).alias("n_loans"))
     pb = per.where(F.col("model_version") == b).select("snapshot_date", F.col("auc").alias("auc_b"))

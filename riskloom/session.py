@@ -74,3 +74,15 @@ def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def cut_lineage(df):
+    """Reliable checkpoint of ``df`` into the shared checkpoint folder (eager).
+
+    Used where one intermediate result feeds several branches of a plan:
+    the branches then read the checkpoint instead of recomputing (and
+    rescanning) everything below it, and a lost executor does not force a
+    recomputation from the raw tables.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
