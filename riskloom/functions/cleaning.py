@@ -18,8 +18,11 @@ def parse_date(c: str | Column, fmt: str = "yyyy-MM-dd") -> Column:
     ``fmt='yyyy_MM_dd'`` accepts the underscore tags used in file names.
     """
     c = _col(c).cast("string")
-    pattern = DATE_PATTERN if fmt == "yyyy-MM-dd" else DATE_PATTERN.replace("-", "_")
-    return F.when(c.rlike(pattern), F.try_to_date(c, fmt))
+    if fmt == "yyyy-MM-dd":
+        # The pattern fixes the layout, so the fast built-in date cast is
+        # exact here (impossible dates such as 2023-02-30 become null).
+        return F.when(c.rlike(DATE_PATTERN), c.try_cast("date"))
+    return F.when(c.rlike(DATE_PATTERN.replace("-", "_")), F.try_to_date(c, fmt))
 
 
 def parse_any_date(c: str | Column) -> Column:
@@ -36,7 +39,7 @@ def clean_number(c: str | Column, remove_underscores: bool = True) -> Column:
     """
     c = _col(c).cast("string")
     if remove_underscores:
-        c = F.regexp_replace(c, "_", "")
+        c = F.replace(c, F.lit("_"), F.lit(""))
     value = c.try_cast("double")
     return F.when(~F.isnan(value), value)
 
