@@ -41,9 +41,11 @@ def latest_state(ledger: DataFrame, keys=("loan_id", "mob"), order_col: str = "e
 def vintage_curve(ledger: DataFrame) -> DataFrame:
     """Share of each origination month's loans in arrears at each month on book."""
     state = latest_state(ledger.select("loan_id", "mob", "extract_ts", "loan_start_month", "overdue_amt"))
+    # The state holds one row per loan and mob, so counting rows counts loans
+    # (no distinct aggregation, which would need an extra shuffle).
     return (state.groupBy("loan_start_month", "mob")
-                 .agg(F.count_distinct("loan_id").alias("n_loans"),
-                      F.count_distinct(F.when(_overdue(), F.col("loan_id"))).alias("n_overdue"),
+                 .agg(F.count("loan_id").alias("n_loans"),
+                      F.count_if(_overdue()).alias("n_overdue"),
                       F.sum("overdue_amt").alias("overdue_balance"))
                  .select("loan_start_month", "mob", "n_loans", "n_overdue",
                          (F.col("n_overdue") / F.col("n_loans")).alias("overdue_rate"), "overdue_balance"))
@@ -55,12 +57,13 @@ def restatements(ledger_raw: DataFrame) -> DataFrame:
     last = F.max_by(F.struct("overdue_amt", "paid_amt"), F.col("extract_ts"))
     agg = ledger_raw.groupBy("loan_id", "installment_num").agg(
         F.min("extract_ts").alias("first_extract"), F.max("extract_ts").alias("last_extract"),
-        F.count_distinct("extract_ts").alias("_n"), first.alias("_f"), last.alias("_l"))
+        first.alias("_f"), last.alias("_l"))
     changed = (~F.col("_f.paid_amt").eqNullSafe(F.col("_l.paid_amt"))
                | ~F.col("_f.overdue_amt").eqNullSafe(F.col("_l.overdue_amt")))
     flag_first = F.coalesce(F.col("_f.overdue_amt") > 0, F.lit(False))
     flag_last = F.coalesce(F.col("_l.overdue_amt") > 0, F.lit(False))
-    return agg.where((F.col("_n") >= 2) & changed).select(
+    two_extracts = F.col("first_extract") < F.col("last_extract")
+    return agg.where(two_extracts & changed).select(
         "loan_id", "installment_num", "first_extract", "last_extract",
         F.col("_f.overdue_amt").alias("overdue_first"), F.col("_l.overdue_amt").alias("overdue_last"),
         F.col("_f.paid_amt").alias("paid_first"), F.col("_l.paid_amt").alias("paid_last"),
