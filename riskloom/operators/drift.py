@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.config import DRIFT_BINS, DRIFT_TIER_TOP, DRIFT_TIERS, HISTOGRAM_BUCKETS, PSI_EPSILON
+from riskloom.operators.ranking import exact_quantiles
 
 APPROX_ACCURACY = 10000
 
@@ -36,10 +37,15 @@ def decile_edges(long_df: DataFrame, group_cols, bins: int = DRIFT_BINS, approx:
     ones come from ``percentile_approx`` with relative rank error
     ``1 / accuracy``. Groups without a value get null edges.
     """
-    levels = F.array(*[F.lit(q) for q in quantile_levels(bins)])
-    edges = (F.percentile_approx("value", levels, accuracy) if approx
-             else F.percentile(F.col("value"), levels))
-    return long_df.groupBy(*group_cols).agg(edges.cast("array<double>").alias("edges"))
+    if approx:
+        levels = F.array(*[F.lit(q) for q in quantile_levels(bins)])
+        edges = F.percentile_approx("value", levels, accuracy)
+        return long_df.groupBy(*group_cols).agg(edges.cast("array<double>").alias("edges"))
+    # Exact edges come from distributed ranks, so no group's values are held
+    # in one task; groups without a value keep a null edge list.
+    groups = long_df.select(*group_cols).distinct()
+    exact = exact_quantiles(long_df, group_cols, quantile_levels(bins)).withColumnRenamed("quantiles", "edges")
+    return groups.join(exact, list(group_cols), "left")
 
 
 def bin_of(value: str | F.Column, edges: str | F.Column, bins: int = DRIFT_BINS) -> F.Column:

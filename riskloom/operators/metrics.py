@@ -11,11 +11,12 @@ partition, so the work spreads over the cluster however large a group is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.config import ALERT_FLOORS, LABEL_MOB, SCORE_CUTOFF
 from riskloom.functions.cleaning import parse_date
+from riskloom.operators.ranking import running_totals
 from riskloom.session import cut_lineage
 
 RANGES_PER_GROUP = 1024
@@ -42,23 +43,9 @@ def rank_curve(points: DataFrame, group_cols: list[str], ranges: int = RANGES_PE
     Output columns: group columns, ``score``, ``pos``, ``neg``, ``pos_below``,
     ``neg_below``, ``n_pos``, ``n_neg`` (group totals).
     """
-    g = list(group_cols)
-    totals = points.groupBy(*g).agg(F.min("score").alias("_lo"), F.max("score").alias("_hi"),
-                                    F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"))
-    width = F.col("_hi") - F.col("_lo")
-    rng = F.when(width > 0, F.least(F.floor((F.col("score") - F.col("_lo")) / width * ranges),
-                                     F.lit(ranges - 1))).otherwise(F.lit(0)).cast("int")
-    points = points.join(totals, g, "inner").withColumn("_range", rng)
-    before = Window.partitionBy(*g).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (points.groupBy(*g, "_range").agg(F.sum("pos").alias("_rp"), F.sum("neg").alias("_rn"))
-                     .select(*g, "_range",
-                             F.coalesce(F.sum("_rp").over(before), F.lit(0)).alias("_op"),
-                             F.coalesce(F.sum("_rn").over(before), F.lit(0)).alias("_on")))
-    inside = Window.partitionBy(*g, "_range").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    return (points.join(offsets, [*g, "_range"], "inner")
-                  .select(*g, "score", "pos", "neg", "n_pos", "n_neg",
-                          (F.col("_op") + F.coalesce(F.sum("pos").over(inside), F.lit(0))).alias("pos_below"),
-                          (F.col("_on") + F.coalesce(F.sum("neg").over(inside), F.lit(0))).alias("neg_below")))
+    curve = running_totals(points, group_cols, "score", ["pos", "neg"], ranges)
+    return curve.select(*group_cols, "score", "pos", "neg", F.col("pos_total").alias("n_pos"),
+                        F.col("neg_total").alias("n_neg"), "pos_below", "neg_below")
 
 
 def auc_ks_from_points(points: DataFrame, group_cols: list[str]) -> DataFrame:

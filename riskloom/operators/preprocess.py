@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskloom.operators.ranking import exact_quantiles
+
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType)
 
 
@@ -28,9 +30,11 @@ def fit_median_mode(train: DataFrame, numerics, categoricals) -> DataFrame:
     Ties of the mode go to the smallest value in code-point order. Returns
     ``column``, ``fill_number``, ``fill_text``.
     """
-    med = train.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in numerics])
-    num = med.unpivot([], [F.col(c) for c in numerics], "column", "fill_number") \
-        .withColumn("fill_text", F.lit(None).cast("string"))
+    long_num = train.unpivot([], [F.col(c).cast("double").alias(c) for c in numerics], "column", "value")
+    medians = exact_quantiles(long_num, ["column"], [0.5])
+    names = train.sparkSession.createDataFrame([(c,) for c in numerics], "column string")
+    num = names.join(medians, "column", "left").select(
+        "column", F.col("quantiles")[0].alias("fill_number"), F.lit(None).cast("string").alias("fill_text"))
     frames = [num]
     if categoricals:
         long = train.unpivot([], [F.col(c).cast("string").alias(c) for c in categoricals], "column", "value")
