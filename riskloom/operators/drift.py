@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.config import DRIFT_BINS, DRIFT_TIER_TOP, DRIFT_TIERS, HISTOGRAM_BUCKETS, PSI_EPSILON
-from riskloom.operators.ranking import exact_quantiles
+from riskloom.operators.ranking import quantiles
 
 APPROX_ACCURACY = 10000
 
@@ -44,7 +44,7 @@ def decile_edges(long_df: DataFrame, group_cols, bins: int = DRIFT_BINS, approx:
     # Exact edges come from distributed ranks, so no group's values are held
     # in one task; groups without a value keep a null edge list.
     groups = long_df.select(*group_cols).distinct()
-    exact = exact_quantiles(long_df, group_cols, quantile_levels(bins)).withColumnRenamed("quantiles", "edges")
+    exact = quantiles(long_df, group_cols, quantile_levels(bins)).withColumnRenamed("quantiles", "edges")
     return groups.join(exact, list(group_cols), "left")
 
 

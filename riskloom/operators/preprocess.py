@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.operators.ranking import exact_quantiles
+from riskloom.operators.ranking import quantiles
 
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType)
 
@@ -31,7 +31,7 @@ def fit_median_mode(train: DataFrame, numerics, categoricals) -> DataFrame:
     ``column``, ``fill_number``, ``fill_text``.
     """
     long_num = train.unpivot([], [F.col(c).cast("double").alias(c) for c in numerics], "column", "value")
-    medians = exact_quantiles(long_num, ["column"], [0.5])
+    medians = quantiles(long_num, ["column"], [0.5])
     names = train.sparkSession.createDataFrame([(c,) for c in numerics], "column string")
     num = names.join(medians, "column", "left").select(
         "column", F.col("quantiles")[0].alias("fill_number"), F.lit(None).cast("string").alias("fill_text"))

@@ -74,3 +74,29 @@ def exact_quantiles(long_df: DataFrame, group_cols, levels, value_col: str = "va
     return (per_level.groupBy(*g)
                      .agg(F.sort_array(F.collect_list(F.struct("i", value.alias("v")))).alias("_q"))
                      .select(*g, F.transform("_q", lambda x: x["v"]).alias("quantiles")))
+
+
+# Groups up to this many values are ranked in memory by ``percentile``;
+# larger groups use the distributed ranking above.
+IN_MEMORY_QUANTILE_ROWS = 2_000_000
+
+
+def quantiles(long_df: DataFrame, group_cols, levels, value_col: str = "value",
+              in_memory_rows: int = IN_MEMORY_QUANTILE_ROWS) -> DataFrame:
+    """Exact interpolated quantiles per group, choosing the plan by group size.
+
+    The largest group's non-null count (one small aggregate, one row per
+    group) decides: if every group is small, Spark's ``percentile`` ranks
+    each group's values in memory in a single stage; otherwise the
+    distributed ranking is used, so no task ever holds an unbounded group.
+    Both give the same values. Groups without values are absent.
+    """
+    g = list(group_cols)
+    vals = long_df.where(F.col(value_col).isNotNull())
+    sizes = vals.groupBy(*g).count() if g else vals.groupBy().count()
+    largest = sizes.agg(F.max("count")).first()[0] or 0
+    if largest > in_memory_rows:
+        return exact_quantiles(vals, g, levels, value_col)
+    arr = F.array(*[F.lit(float(q)) for q in levels])
+    return vals.groupBy(*g).agg(F.percentile(F.col(value_col).cast("double"), arr)
+                                .cast("array<double>").alias("quantiles"))

@@ -136,3 +136,18 @@ def test_thresholds_flag_only_gini_for_july_style_metrics(spark):
     out = metrics.threshold_breaches(df).collect()
     assert [(r["auc_breach"], r["gini_breach"], r["ks_breach"]) for r in out] == [(False, True, False),
                                                                                  (False, False, False)]
+
+
+def test_distributed_and_in_memory_quantiles_agree(spark):
+    from riskloom.operators import ranking
+    rnd = random.Random(11)
+    rows = [("a", float(rnd.randint(0, 40))) for _ in range(500)] + [("b", rnd.random()) for _ in range(333)] \
+        + [("c", 2.0), ("d", None)]
+    df = spark.createDataFrame(rows, "variable string, value double")
+    levels = [i / 10 for i in range(1, 10)]
+    small = {r["variable"]: r["quantiles"] for r in ranking.quantiles(df, ["variable"], levels).collect()}
+    big = {r["variable"]: r["quantiles"]
+           for r in ranking.quantiles(df, ["variable"], levels, in_memory_rows=0).collect()}
+    assert set(small) == set(big) == {"a", "b", "c"}
+    for k in small:
+        assert small[k] == pytest.approx(big[k], abs=1e-12)
