@@ -148,6 +148,26 @@ def feature_store(attributes: DataFrame, financials: DataFrame, clickstream: Dat
     return multi_hot_loan_types(store.select(*ordered))
 
 
+def feature_months(clickstream: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The months (``snapshot_date``) in which the feature store has rows.
+
+    A month has feature rows exactly when it has new loans and three months
+    of activity history, so the month list is found without building the
+    features themselves.
+    """
+    ready = months_with_history(clickstream.select("snapshot_date").distinct())
+    months = (ledger.where(F.col("snapshot_date") == F.col("loan_start_date"))
+                    .select("snapshot_date").distinct())
+    return months.join(F.broadcast(ready), "snapshot_date", "left_semi")
+
+
+def label_months(ledger: DataFrame, mob: int = LABEL_MOB) -> DataFrame:
+    """The months (``snapshot_date``) in which the label store has rows."""
+    mature = ledger.where((F.col("mob") <= mob) &
+                          (F.add_months("loan_start_date", mob) <= F.col("snapshot_date")))
+    return mature.select("snapshot_date").distinct()
+
+
 def label_store(ledger: DataFrame, mob: int = LABEL_MOB, label_def: str = LABEL_DEF) -> DataFrame:
     """Delayed labels: overdue at month on book ``mob``, dated by the revealing snapshot.
 

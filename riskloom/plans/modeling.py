@@ -61,16 +61,24 @@ def _train_rows(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     return training_set(spark, root, as_of).where(F.col("split") == "train")
 
 
+def _month_lists(spark, root):
+    """Months of the feature and label stores, found without building either store."""
+    ledger = silver_table(spark, root, "lms_loan_daily").select(
+        "snapshot_date", "loan_start_date", "mob")
+    clicks = silver_table(spark, root, "feature_clickstream").select("snapshot_date")
+    return gold.feature_months(clicks, ledger), gold.label_months(ledger)
+
+
 def latest_aligned_months(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The nine latest feature months whose label month exists by the as-of date."""
-    feats = feature_store(spark, root)
-    labels = label_store(spark, root)
+    feats, labels = _month_lists(spark, root)
     return splits.aligned_months(feats, labels, as_of)
 
 
 def ordinal_split(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Window months assigned six train, one val, one test, one oot."""
-    return _window(spark, root, as_of)[2].select("feature_month", "split")
+    feats, labels = _month_lists(spark, root)
+    return splits.ordinal_split(splits.aligned_months(feats, labels, as_of)).select("feature_month", "split")
 
 
 def split_stats(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

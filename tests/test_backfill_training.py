@@ -57,3 +57,12 @@ def test_model_inputs_follow_recorded_order(spark, sf001):
     prep = training.fit_preprocessing(rows.where(F.col("split") == "train"))
     recorded = [r["feature_name"] for r in modeling.assemble_features(spark, sf001).orderBy("position").collect()]
     assert prep.input_order == recorded
+
+
+def test_month_lists_match_the_stores(spark, sf001):
+    from riskloom.plans.inputs import feature_store, label_store
+    feats, labels = modeling._month_lists(spark, sf001)
+    store_months = feature_store(spark, sf001).select("snapshot_date").distinct()
+    label_store_months = label_store(spark, sf001).select("snapshot_date").distinct()
+    assert sorted(feats.collect()) == sorted(store_months.collect())
+    assert sorted(labels.collect()) == sorted(label_store_months.collect())
