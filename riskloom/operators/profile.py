@@ -52,13 +52,15 @@ def duplicate_audit(raw: DataFrame, table_name: str) -> DataFrame:
 def value_counts(df: DataFrame, column: str, table_column_name: str | None = None) -> DataFrame:
     """Frequency, share and rank of each non-null value, most frequent first."""
     from pyspark.sql import Window
-    counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).count()
-    total = Window.partitionBy(F.lit(1))
-    order = Window.orderBy(F.desc("count"), F.asc("value"))
-    # The grouped counts are one row per distinct value, so the windows over
-    # them are small.
+    name = table_column_name or column
+    counts = (df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).count()
+                .withColumn("column", F.lit(name)))
+    # The windows run over the grouped counts (one row per distinct value of
+    # a categorical column), partitioned by column.
+    total = Window.partitionBy("column")
+    order = Window.partitionBy("column").orderBy(F.desc("count"), F.asc("value"))
     return counts.select(
-        F.lit(table_column_name or column).alias("column"), "value", F.col("count").alias("n"),
+        "column", "value", F.col("count").alias("n"),
         (F.col("count") / F.sum("count").over(total)).alias("share"),
         F.row_number().over(order).cast("int").alias("rank"))
 

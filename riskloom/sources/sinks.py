@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_by_month(df: DataFrame, path: str, partition_col: str = "snapshot_date") -> None:
-    (df.write.mode("overwrite")
+    """Replace the months present in ``df`` under ``path``, leaving other months.
+
+    The rows are rebalanced by month first: adaptive execution then writes
+    few, evenly sized files per month, splitting a very large month over
+    several tasks instead of one.
+    """
+    (df.hint("rebalance", partition_col)
+       .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_col)
        .parquet(path))
