@@ -28,16 +28,21 @@ def feature_store_plan(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def feature_store(spark: SparkSession, root: str) -> DataFrame:
+def feature_store(spark: SparkSession, root: str, columns=None) -> DataFrame:
     """Gold feature rows of every month, built from the raw tables under ``root``.
 
     The table is written once, partitioned by month, to the shared work
     folder and read back, as the gold layer would be: jobs that scan it
     several times (baseline and current months, numeric and categorical
     drift) then prune partitions of a stored table instead of rebuilding
-    the joins and aggregates each time.
+    the joins and aggregates each time. ``columns`` limits the table to the
+    columns a job reads.
     """
     plan = feature_store_plan(spark, root)
+    if columns is not None:
+        # Catalyst prunes the aggregates and joins that feed unused columns.
+        keep = ["Customer_ID", "loan_start_date", "snapshot_date"]
+        plan = plan.select(*keep, *[c for c in columns if c not in keep])
     path = f"{fresh_work_dir(spark, 'gold')}/feature_store"
     write_by_month(plan, path)
     return spark.read.schema(plan.schema).parquet(path).select(*plan.columns)

@@ -344,7 +344,7 @@ def save_candidate(spark, model: PipelineModel, prep, version: str, model_root:
 
 def scoring_cohort(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
     """Feature-store rows of loans starting in the month (every month when None)."""
-    store = feature_store(spark, root)
+    store = feature_store(spark, root, [])
     if month is not None:
         store = store.where(F.col("loan_start_date") == F.to_date(F.lit(month)))
     return store.select("Customer_ID", "loan_start_date", "snapshot_date")

@@ -184,7 +184,7 @@ def csi_score_bands(spark: SparkSession, root: str, version: str | None = None)
 # ---------------------------------------------------------------- feature drift
 
 def _drift_long(spark: SparkSession, root: str, variables, value_type: str = "double") -> DataFrame:
-    store = feature_store(spark, root).select("snapshot_date", *variables)
+    store = feature_store(spark, root, variables).select("snapshot_date", *variables)
     return drift.to_long(store, variables, value_type=value_type)
 
 
@@ -228,7 +228,8 @@ def drift_tier(spark: SparkSession, root: str, baseline: str = DRIFT_BASELINE) -
 
 def stability_report(spark: SparkSession, root: str, baseline: str = DRIFT_BASELINE) -> DataFrame:
     """PSI, CSI and tiers per monitored variable and month."""
-    store = feature_store(spark, root).select("snapshot_date", *DRIFT_NUMERIC, *DRIFT_CATEGORICAL)
+    store = feature_store(spark, root, [*DRIFT_NUMERIC, *DRIFT_CATEGORICAL]).select(
+        "snapshot_date", *DRIFT_NUMERIC, *DRIFT_CATEGORICAL)
     num_long = drift.to_long(store, DRIFT_NUMERIC)
     cat_long = drift.to_long(store, DRIFT_CATEGORICAL, value_type="string")
     keys = ["variable", "curr_snapshot", "ref_snapshot"]
@@ -249,7 +250,8 @@ def distribution_compare(spark: SparkSession, root: str, baseline: str = DRIFT_B
 
     The current month defaults to the latest feature-store month.
     """
-    store = feature_store(spark, root).select("snapshot_date", *DRIFT_NUMERIC, *DRIFT_CATEGORICAL)
+    store = feature_store(spark, root, [*DRIFT_NUMERIC, *DRIFT_CATEGORICAL]).select(
+        "snapshot_date", *DRIFT_NUMERIC, *DRIFT_CATEGORICAL)
     base_month = F.to_date(F.lit(baseline))
     if current is None:
         latest = store.agg(F.max("snapshot_date")).first()[0]
@@ -275,7 +277,7 @@ def distribution_compare(spark: SparkSession, root: str, baseline: str = DRIFT_B
 def baseline_deciles(spark: SparkSession, root: str, start: str = BASELINE_WINDOW[0],
                      end: str = BASELINE_WINDOW[1]) -> DataFrame:
     """Nine interpolated deciles of each numeric monitoring feature over a month range."""
-    store = feature_store(spark, root).where(
+    store = feature_store(spark, root, DRIFT_NUMERIC).where(
         F.col("snapshot_date").between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
     long = drift.to_long(store.select("snapshot_date", *DRIFT_NUMERIC), DRIFT_NUMERIC)
     edges = drift.decile_edges(long, ["variable"])
