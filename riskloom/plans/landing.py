@@ -48,11 +48,24 @@ def land_month(spark: SparkSession, raw_root: str, bronze_root: str, month: str,
                     .where(F.col("snapshot_date").isNotNull()))
         seen = Observation(f"landed_{name}")
         write_by_month(landed.observe(seen, F.count(F.lit(1)).alias("n")), f"{bronze_root}/{name}")
-        rows.append((name, month, int(seen.get.get("n", 0) or 0)))
+        rows.append((name, month, _observed_count(seen, landed)))
     data = [(n, datetime.date.fromisoformat(m), c) for n, m, c in rows]
     return spark.createDataFrame(data, schema)
 
 
+def _observed_count(seen: Observation, landed: DataFrame) -> int:
+    """Rows counted during the write; recounted when the write ran no job.
+
+    When adaptive execution proves the input empty it replaces the plan,
+    observation included, so the count is taken from the filtered source
+    instead (a pruned scan of one month).
+    """
+    try:
+        return int(seen.get.get("n", 0) or 0)
+    except Exception:
+        return int(landed.count())
+
+
 def bronze_ingest(spark: SparkSession, root: str, month: str = DEFAULT_LANDING_MONTH) -> DataFrame:
     """Land one month of every raw source into a fresh bronze folder; rows landed per source."""
     return land_month(spark, root, fresh_work_dir(spark, "bronze"), month)
