@@ -1,7 +1,9 @@
 """DuckDB statements of what some queries return, used to test the Spark jobs.
 
 Each ``<query>.sql`` file states one query's result over the raw tables,
-registered as views under their table names.
+registered as views under their table names. A file whose first line is
+``-- uses: <fragment>`` continues the ``WITH`` clause of ``<fragment>.sql``
+(files starting with an underscore are such shared fragments).
 """
 
 from __future__ import annotations
@@ -11,4 +13,14 @@ from importlib import resources
 
 def oracle_queries() -> dict[str, str]:
     folder = resources.files(__name__)
-    return {p.name[:-4]: p.read_text() for p in folder.iterdir() if p.name.endswith(".sql")}
+    texts = {p.name[:-4]: p.read_text() for p in folder.iterdir() if p.name.endswith(".sql")}
+    out = {}
+    for name, text in texts.items():
+        if name.startswith("_"):
+            continue
+        first = text.split("\n", 1)[0]
+        if first.startswith("-- uses:"):
+            fragment = first.split(":", 1)[1].strip()
+            text = texts[fragment] + "\n" + text.split("\n", 1)[1]
+        out[name] = text
+    return out
