@@ -14,13 +14,11 @@ from importlib import resources
 def oracle_queries() -> dict[str, str]:
     folder = resources.files(__name__)
     texts = {p.name[:-4]: p.read_text() for p in folder.iterdir() if p.name.endswith(".sql")}
-    out = {}
-    for name, text in texts.items():
-        if name.startswith("_"):
-            continue
-        first = text.split("\n", 1)[0]
+
+    def expand(text: str) -> str:
+        first, _, rest = text.partition("\n")
         if first.startswith("-- uses:"):
-            fragment = first.split(":", 1)[1].strip()
-            text = texts[fragment] + "\n" + text.split("\n", 1)[1]
-        out[name] = text
-    return out
+            return expand(texts[first.split(":", 1)[1].strip()]) + "\n" + rest
+        return text
+
+    return {name: expand(text) for name, text in texts.items() if not name.startswith("_")}
