@@ -58,7 +58,10 @@ def exact_quantiles(long_df: DataFrame, group_cols, levels, value_col: str = "va
     # Target ranks of every level: the floor and ceiling of q x (n - 1).
     targets = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(q)).alias("q"))
                         for i, q in enumerate(levels)])
-    pos = lambda t: t["q"] * (F.col("_c_total") - 1)
+
+    def pos(t):
+        return t["q"] * (F.col("_c_total") - 1)
+
     hits = ranked.select(*g, "_v", F.explode(F.filter(
         F.transform(targets, lambda t: F.struct(
             t["i"].alias("i"), pos(t).alias("pos"),
