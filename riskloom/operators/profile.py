@@ -68,7 +68,9 @@ def value_counts(df: DataFrame, column: str, table_column_name: str | None = Non
 def late_rows(raw: DataFrame, table_name: str, lag_days: int = 7) -> DataFrame:
     """Per parsed snapshot month: rows, rows extracted after the month was processed, last extract."""
     d = parse_date("snapshot_date")
-    late = F.col("extract_ts") > F.date_add(d, lag_days).cast("timestamp")
+    # Compared as instants (microseconds since the epoch, midnight UTC), so
+    # the session time zone never moves the boundary.
+    late = F.unix_micros("extract_ts") > (F.unix_date(d) + F.lit(lag_days)) * F.lit(86_400_000_000)
     return (raw.where(d.isNotNull()).groupBy(d.alias("snapshot_date"))
                .agg(F.count("*").alias("n_rows"), F.count_if(late).alias("n_late"),
                     F.max("extract_ts").alias("last_extract"))
