@@ -63,3 +63,22 @@ def test_corrupt_documents_are_skipped_and_nan_is_null(spark):
     rows = governance.metric_rows(governance.parse_documents(meta)).where("split = 'oot'").collect()
     got = {r["model_version"]: (r["auc"], r["cv_auc"]) for r in rows}
     assert got == {"m_2024-01-01": (0.8, 0.7), "m_2024-02-01": (0.81, None)}
+
+
+def test_promotion_replay_deploys_then_swaps_only_after_a_breach(spark):
+    d = datetime.date
+    best = spark.createDataFrame(
+        [(d(2024, 5, 1), "m_a", 0.80), (d(2024, 6, 1), "m_a", 0.80), (d(2024, 7, 1), "m_b", 0.82),
+         (d(2024, 8, 1), "m_b", 0.82), (d(2024, 9, 1), "m_c", 0.85)],
+        "run_month date, model_version string, oot_auc double")
+    # Reports of the deployed version m_a: no breach written in July, a breach written in August.
+    reports = spark.createDataFrame(
+        [("m_a", d(2024, 3, 1), d(2024, 7, 1), False), ("m_a", d(2024, 4, 1), d(2024, 8, 1), True)],
+        "model_version string, prediction_snapshot date, label_snapshot date, breach_flag boolean")
+    out = governance.promotion_replay(best, reports, "2024-06-01", "family").orderBy("run_month").collect()
+    got = [(r["run_month"].month, r["deployed_version"], r["action"]) for r in out]
+    assert got == [(5, None, "none"), (6, "m_a", "deploy"), (7, "m_a", "keep"), (8, "m_a", "keep"),
+                   (9, "m_c", "promote")]
+    assert out[-1]["trigger_month"] == d(2024, 4, 1)
+    events = governance.promotion_events(governance.promotion_replay(best, reports, "2024-06-01", "family"))
+    assert sorted(r["promoted_model"] for r in events.collect()) == ["m_a", "m_c"]
