@@ -13,12 +13,17 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.contamination import find_contamination
 from riskloom.llm.fingerprints import PrefixHashes, likeness, with_next
 from riskloom.llm.near_duplicates import near_duplicates
 from riskloom.llm.packing import pack_documents
+from riskloom.llm.pseudo_likelihood import score_documents
+from riskloom.llm.repeated_passages import repeated_passages
 from riskloom.llm.token_counts import count_tokens
 from riskloom.llm.toxicity import is_held_out, toxicity, train
 from riskloom.llm.url_filter import judge_urls
+from riskloom.llm.zip_archives import read_archives, write_archives
+from riskloom.session import fresh_work_dir
 
 #: Which sites a crawl may use: the longest fitting rule decides.
 SITE_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
@@ -85,3 +90,24 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Number of tokens of every document."""
     return count_tokens(table(spark, root, "documents"), tokenizer_file())
+
+
+def repeated_text(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of documents that an earlier document already holds."""
+    return repeated_passages(table(spark, root, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark passages in every document."""
+    return find_contamination(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Records of all pages, after they were written to archives and read back."""
+    packages = write_archives(table(spark, root, "pages"), f"{fresh_work_dir(spark, 'page-archives')}/packages")
+    return read_archives(packages).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """How well each document's words fit the corpus."""
+    return score_documents(table(spark, root, "documents"))
