@@ -174,8 +174,14 @@ def _cluster(texts: DataFrame, sketches: DataFrame, classes: DataFrame, percent:
     member_texts = scratch.save(texts.join(members.select("id"), "id", "left_semi"))
     clusters = members.select("id", F.col("id").alias("cluster"))
     search = fruitless = 0
+    compared = None
     while fruitless < 2:
-        links = scratch.save(_links(members, clusters, member_texts, search, percent))
+        pairs = _pairs(members, clusters, search)
+        if compared:
+            pairs = pairs.join(compared, ["a", "b"], "left_anti")
+        pairs = scratch.save(pairs)
+        compared = compared.union(pairs) if compared else pairs
+        links = scratch.save(_links(pairs, members, clusters, member_texts, percent))
         if links.isEmpty():
             fruitless += 1
         else:
@@ -188,8 +194,8 @@ def _cluster(texts: DataFrame, sketches: DataFrame, classes: DataFrame, percent:
     return clusters.select(F.col("id").alias("least"), "cluster")
 
 
-def _links(members: DataFrame, clusters: DataFrame, texts: DataFrame, search: int, percent: int) -> DataFrame:
-    """Links (a, b) between clusters, found by comparing each bucket's members with its leaders."""
+def _pairs(members: DataFrame, clusters: DataFrame, search: int) -> DataFrame:
+    """Pairs (a, b) of each bucket's members with its leaders, where their clusters differ."""
     keys, leaders = F.col("bands"), [F.col("id")]
     if search:
         finer = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda place: F.xxhash64(
@@ -202,9 +208,12 @@ def _links(members: DataFrame, clusters: DataFrame, texts: DataFrame, search: in
            .agg(F.array(*least).alias("leaders"), F.min("cluster").alias("low"), F.max("cluster").alias("high"))
            .where("low < high").select("key", F.explode("leaders").alias("leader"))
            .select("key", F.col("leader.id").alias("b"), F.col("leader.cluster").alias("b_cluster")))
-    pairs = (rows.join(led, "key").where("cluster <> b_cluster")
-             .select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct())
+    return (rows.join(led, "key").where("cluster <> b_cluster")
+            .select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct())
 
+
+def _links(pairs: DataFrame, members: DataFrame, clusters: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between the clusters of those pairs that are similar."""
     def side(table: DataFrame, name: str) -> DataFrame:
         return table.select(*[F.col(c).alias(name if c == "id" else f"{name}_{c}") for c in table.columns])
 
