@@ -22,8 +22,8 @@ from tokenizers import Tokenizer
 
 from riskloom.llm.words import byte_table, find_words, slices, text_bytes
 
-#: Pieces remembered per worker, about 50 MB; the memory is then started anew.
-REMEMBERED_PIECES = 1_000_000
+#: Pieces remembered per worker, about 15 MB; the memory is then started anew.
+REMEMBERED_PIECES = 300_000
 
 _NOT_SPACE = byte_table(b" ")
 

@@ -82,7 +82,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def slices(texts: pa.Array, size: int = 4 << 20):
+def slices(texts: pa.Array, size: int = 1 << 20):
     """Split a column into ranges (start, stop) of about ``size`` bytes; a longer text is alone."""
     _, offsets = text_bytes(texts)
     start = 0
