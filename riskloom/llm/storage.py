@@ -38,9 +38,3 @@ class Scratch:
             raise ValueError(f"{path} was not written by this run")
         target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists in whatever store ``path`` names."""
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)

@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.storage import Scratch, exists
+from riskloom.llm.storage import Scratch
 from riskloom.llm.tokenizing import encoder, read_tokenizer, tokenizer_version
+from riskloom.session import path_exists
 
 
 def _count(tokenizer_json: str):
@@ -56,7 +57,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, cache_path: str | No
 
     # One document stands for each text that is not stored yet.
     wanted = rows.groupBy("digest").agg(F.min("id").alias("id"))
-    if exists(spark, cache_path):
+    if path_exists(spark, cache_path):
         wanted = wanted.join(stored(), "digest", "left_anti")
     wanted = scratch.save(wanted).select(F.col("id").alias("wanted_id"), F.col("digest").alias("wanted_digest"))
     misses = texts.join(wanted, F.col("id").eqNullSafe(F.col("wanted_id"))
