@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+# Patterns end with \z because $ would let a trailing newline through.
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -34,21 +36,20 @@ def parse_any_date(c: str | Column) -> Column:
 def clean_number(c: str | Column, remove_underscores: bool = True) -> Column:
     """Read text as a double: optionally delete every underscore first.
 
-    Empty or unreadable text gives null, and so does NaN, which Spark would
-    otherwise order above every number.
+    Empty or unreadable text gives null, and so do forms that only a cast would
+    accept, such as ``12d``, ``Infinity`` and ``NaN``.
     """
     c = _col(c).cast("string")
     if remove_underscores:
         c = F.replace(c, F.lit("_"), F.lit(""))
-    value = c.try_cast("double")
-    return F.when(~F.isnan(value), value)
+    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
 
 
 def strip_padding(c: str | Column) -> Column:
     """Remove underscores at both ends only, then read a double."""
     c = _col(c).cast("string")
-    value = F.regexp_replace(c, r"^_+|_+$", "").try_cast("double")
-    return F.when(~F.isnan(value), value)
+    c = F.regexp_replace(c, r"^_+|_+\z", "")
+    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
 
 
 def bounded_number(value: Column, min_val: float | None = None, max_val: float | None = None) -> Column:

@@ -26,7 +26,7 @@ from riskloom.functions.cleaning import (
     truncate,
 )
 
-SSN_PATTERN = r"^\d{3}-\d{2}-\d{4}$"
+SSN_PATTERN = r"^\d{3}-\d{2}-\d{4}\z"
 # Placeholder and junk values that stand for a missing value in the raw exports.
 OCCUPATION_PLACEHOLDER = "_______"
 CREDIT_MIX_JUNK = "_"
@@ -108,7 +108,7 @@ def clean_financials(raw: DataFrame, month=None) -> DataFrame:
         "Credit_History_Age",
         years.alias("Credit_History_Years"),
         months.alias("Credit_History_Months"),
-        (years * 12 + months).alias("Credit_History_Age_Months"),
+        F.try_add(F.try_multiply(years, F.lit(12)), months).alias("Credit_History_Age_Months"),
         "Payment_of_Min_Amount",
         clean_number("Total_EMI_per_month", False).alias("Total_EMI_per_month"),
         strip_padding("Amount_invested_monthly").alias("Amount_invested_monthly"),

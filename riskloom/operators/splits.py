@@ -96,7 +96,7 @@ def history_splits(loans: DataFrame, splits=HISTORY_SPLITS) -> DataFrame:
     """Calendar splits counted back from the latest start month M (disjoint ranges)."""
     # The latest month is a scalar subquery, evaluated once.
     latest = loans.agg(F.max("loan_start_date")).scalar()
-    back = F.months_between(latest, F.col("loan_start_date")).cast("int")
+    back = F.months_between(F.trunc(latest, "month"), F.trunc("loan_start_date", "month")).cast("int")
     expr = None
     for name, lo, hi in splits:
         cond = back.between(lo, hi)

@@ -13,7 +13,7 @@ from riskloom.operators import gold, governance, silver
 from riskloom.plans import governance as governance_jobs
 from riskloom.plans import modeling, monitoring
 from riskloom.plans.inputs import raw
-from riskloom.session import fresh_work_dir
+from riskloom.session import fresh_work_dir, path_exists
 from riskloom.sources.sinks import read_by_month, write_by_month
 from riskloom.sources.tables import read_raw
 
@@ -79,10 +79,10 @@ def build_layers(spark: SparkSession, raw_root: str, out_root: str, first: str,
 
 
 def _count_months(spark: SparkSession, path: str, cond, name: str) -> DataFrame:
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
+    """Rows per month of a layer; a layer that was never written has none."""
+    if not path_exists(spark, path):
         return spark.createDataFrame([], f"snapshot_date date, {name} long")
+    df = spark.read.schema("snapshot_date date").parquet(path)
     return df.where(cond).groupBy("snapshot_date").agg(F.count("*").alias(name))
 
 

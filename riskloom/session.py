@@ -76,6 +76,12 @@ def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever store ``path`` names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def cut_lineage(df):
     """Reliable checkpoint of ``df`` into the shared checkpoint folder (eager).
 

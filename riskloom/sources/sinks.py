@@ -35,7 +35,8 @@ def read_by_month(spark: SparkSession, path: str, like: DataFrame | None = None,
 
 
 def write_table(df: DataFrame, path: str, partition_col: str | None = None, mode: str = "overwrite") -> None:
-    writer = df.write.mode(mode)
+    """Write a table; ``overwrite`` replaces all of it, with partitions that ``df`` lacks."""
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_col:
         writer = writer.partitionBy(partition_col)
     writer.parquet(path)

@@ -18,6 +18,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.session import path_exists
+
 MANIFEST_SCHEMA = "batch_id long, bucket int"
 
 
@@ -36,10 +38,10 @@ class BucketedUpsertTable:
         return f"{self.path}/_manifest"
 
     def _manifest(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-        except Exception:
+        """None only for a table that was never written; a failed read fails the batch."""
+        if not path_exists(self.spark, self.manifest_path):
             return None
+        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
 
     def _locations(self, before: int | None = None, buckets: list[int] | None = None) -> list[str]:
         """Folder of each bucket's newest version (older than batch ``before`` if given)."""
