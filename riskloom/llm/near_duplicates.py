@@ -13,9 +13,10 @@ documents form groups.
    members with one leader, so a bucket of a million copies gives a million
    comparisons. The sketches' similarity estimate, corrected for registers that
    agree by chance, drops hopeless pairs; the rest are verified on full sets.
-4. Links merge groups, and buckets that still hold members of several groups
-   are searched again with four random leaders, and with finer keys (two bands),
-   until two searches in a row link nothing new.
+4. Links merge groups. Then keys of two bands, other ones each time, deal the
+   documents to smaller buckets, and those that hold members of several groups
+   are searched with four random leaders, until two searches in a row link
+   nothing new.
 
 A pair at the threshold shares no band key with a probability of 0.00003;
 more similar pairs are missed still less often.
@@ -198,9 +199,8 @@ def _pairs(members: DataFrame, clusters: DataFrame, search: int) -> DataFrame:
     """Pairs (a, b) of each bucket's members with its leaders, where their clusters differ."""
     keys, leaders = F.col("bands"), [F.col("id")]
     if search:
-        finer = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda place: F.xxhash64(
+        keys = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda place: F.xxhash64(
             F.get("bands", place), F.get("bands", (place + 2 * search - 1) % BANDS)))
-        keys = F.concat(keys, finer)
         leaders = [F.xxhash64("id", "key", F.lit(search), F.lit(turn)) for turn in range(LATER_LEADERS)]
     rows = members.join(clusters, "id").select("id", "cluster", F.explode(keys).alias("key"))
     least = [F.min(F.struct(order.alias("order"), F.col("id"), F.col("cluster"))) for order in leaders]
