@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.config import DRIFT_BINS, DRIFT_TIER_TOP, DRIFT_TIERS, HISTOGRAM_BUCKETS, PSI_EPSILON
-from riskloom.operators.ranking import quantiles
+from riskloom.operators.ranking import exact_quantiles
 
 APPROX_ACCURACY = 10000
 
@@ -44,7 +44,7 @@ def decile_edges(long_df: DataFrame, group_cols, bins: int = DRIFT_BINS, approx:
     # Exact edges come from distributed ranks, so no group's values are held
     # in one task; groups without a value keep a null edge list.
     groups = long_df.select(*group_cols).distinct()
-    exact = quantiles(long_df, group_cols, quantile_levels(bins)).withColumnRenamed("quantiles", "edges")
+    exact = exact_quantiles(long_df, group_cols, quantile_levels(bins)).withColumnRenamed("quantiles", "edges")
     return groups.join(exact, list(group_cols), "left")
 
 
@@ -76,7 +76,7 @@ def psi_expr(expected: str, actual: str, eps: float = PSI_EPSILON) -> F.Column:
 
 def binned_counts(long_df: DataFrame, edges: DataFrame, key_cols, group_cols, bins: int = DRIFT_BINS) -> DataFrame:
     """Per group: array of row counts in each bin of the matching edges (nulls in the top bin)."""
-    joined = long_df.join(F.broadcast(edges), list(key_cols), "inner")
+    joined = long_df.join(edges, list(key_cols), "inner")
     return (joined.withColumn("_bin", bin_of("value", "edges", bins))
                   .groupBy(*group_cols).agg(bin_count_array("_bin", bins).alias("counts")))
 
@@ -172,7 +172,7 @@ def equal_width_histogram(long_df: DataFrame, sides_col: str = "side",
     width = F.col("_hi") - F.col("_lo")
     bucket = F.when(width > 0, F.least(F.floor((F.col("value") - F.col("_lo")) / width * buckets) + 1,
                                         F.lit(buckets))).otherwise(F.lit(1)).cast("int")
-    counts = (vals.join(F.broadcast(rng), "variable", "inner").withColumn("_bucket", bucket)
+    counts = (vals.join(rng, "variable", "inner").withColumn("_bucket", bucket)
                   .groupBy("variable", sides_col)
                   .agg(bin_count_array("_bucket", buckets).alias("_counts"), F.count("*").alias("_n")))
     sides = long_df.select("variable", sides_col).distinct()

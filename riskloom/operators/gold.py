@@ -137,7 +137,7 @@ def feature_store(attributes: DataFrame, financials: DataFrame, clickstream: Dat
     """
     monthly = activity_by_month(clickstream, measures)
     ready = months_with_history(monthly.select("snapshot_date"))
-    loans = new_loans(ledger).join(F.broadcast(ready), "snapshot_date", "left_semi")
+    loans = new_loans(ledger).join(ready, "snapshot_date", "left_semi")
     activity = lookback_activity(clickstream, loans, measures, monthly=monthly)
     activity_cols = [c for c in activity.columns if c not in KEYS]
     store = (activity.withColumn("snapshot_date", F.col("loan_start_date"))
@@ -158,7 +158,7 @@ def feature_months(clickstream: DataFrame, ledger: DataFrame) -> DataFrame:
     ready = months_with_history(clickstream.select("snapshot_date").distinct())
     months = (ledger.where(F.col("snapshot_date") == F.col("loan_start_date"))
                     .select("snapshot_date").distinct())
-    return months.join(F.broadcast(ready), "snapshot_date", "left_semi")
+    return months.join(ready, "snapshot_date", "left_semi")
 
 
 def label_months(ledger: DataFrame, mob: int = LABEL_MOB) -> DataFrame:

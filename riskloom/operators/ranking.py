@@ -2,9 +2,11 @@
 
 A running sum over one sorted group is a window with the whole group in a
 single task. Here the sorted values of each group are cut into ``ranges``
-equal-width value ranges; totals of each range are summed across ranges
-(a window over at most ``ranges`` rows per group) and the running sums are
-taken inside each range (a window partitioned by group and range). Exact
+ranges at its approximate quantiles, so that each holds about as many values
+wherever they lie; totals of each range are summed across ranges (a window
+over at most ``ranges`` rows per group) and the running sums are taken inside
+each range (a window partitioned by group and range). The borders only deal
+out the work: results don't depend on them. Exact
 ranks, AUC and quantiles are built on it without any group meeting in one
 task.
 """
@@ -14,7 +16,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-RANGES = 1024
+RANGES = 128
+
+
+def value_ranges(points: DataFrame, group_cols, order_col: str, weights=(), ranges: int = RANGES) -> DataFrame:
+    """Add ``_range``, the number of the value range of ``order_col`` in its group, and ``<w>_total``."""
+    g = list(group_cols)
+    levels = F.array(*[F.lit(i / ranges) for i in range(1, ranges)])
+    totals = points.groupBy(*g).agg(F.percentile_approx(order_col, levels, F.lit(10 * ranges)).alias("_borders"),
+                                    *[F.sum(w).alias(f"{w}_total") for w in weights])
+    below = F.size(F.filter("_borders", lambda border: border < F.col(order_col)))
+    return points.join(totals, g, "inner").withColumn("_range", below).drop("_borders")
 
 
 def running_totals(points: DataFrame, group_cols, order_col: str, weights, ranges: int = RANGES) -> DataFrame:
@@ -25,12 +37,7 @@ def running_totals(points: DataFrame, group_cols, order_col: str, weights, range
     """
     g = list(group_cols)
     weights = list(weights)
-    totals = points.groupBy(*g).agg(F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi"),
-                                    *[F.sum(w).alias(f"{w}_total") for w in weights])
-    width = F.col("_hi") - F.col("_lo")
-    rng = F.when(width > 0, F.least(F.floor((F.col(order_col) - F.col("_lo")) / width * ranges),
-                                     F.lit(ranges - 1))).otherwise(F.lit(0)).cast("int")
-    ranged = points.join(totals, g, "inner").withColumn("_range", rng)
+    ranged = value_ranges(points, g, order_col, weights, ranges)
     before = Window.partitionBy(*g).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (ranged.groupBy(*g, "_range").agg(*[F.sum(w).alias(f"_r_{w}") for w in weights])
                      .select(*g, "_range", *[F.coalesce(F.sum(f"_r_{w}").over(before), F.lit(0)).alias(f"_o_{w}")
@@ -77,29 +84,3 @@ def exact_quantiles(long_df: DataFrame, group_cols, levels, value_col: str = "va
     return (per_level.groupBy(*g)
                      .agg(F.sort_array(F.collect_list(F.struct("i", value.alias("v")))).alias("_q"))
                      .select(*g, F.transform("_q", lambda x: x["v"]).alias("quantiles")))
-
-
-# Groups up to this many values are ranked in memory by ``percentile``;
-# larger groups use the distributed ranking above.
-IN_MEMORY_QUANTILE_ROWS = 2_000_000
-
-
-def quantiles(long_df: DataFrame, group_cols, levels, value_col: str = "value",
-              in_memory_rows: int = IN_MEMORY_QUANTILE_ROWS) -> DataFrame:
-    """Exact interpolated quantiles per group, choosing the plan by group size.
-
-    The largest group's non-null count (one small aggregate, one row per
-    group) decides: if every group is small, Spark's ``percentile`` ranks
-    each group's values in memory in a single stage; otherwise the
-    distributed ranking is used, so no task ever holds an unbounded group.
-    Both give the same values. Groups without values are absent.
-    """
-    g = list(group_cols)
-    vals = long_df.where(F.col(value_col).isNotNull())
-    sizes = vals.groupBy(*g).count() if g else vals.groupBy().count()
-    largest = sizes.agg(F.max("count")).first()[0] or 0
-    if largest > in_memory_rows:
-        return exact_quantiles(vals, g, levels, value_col)
-    arr = F.array(*[F.lit(float(q)) for q in levels])
-    return vals.groupBy(*g).agg(F.percentile(F.col(value_col).cast("double"), arr)
-                                .cast("array<double>").alias("quantiles"))

@@ -57,7 +57,7 @@ def ordinal_split(window: DataFrame, plan=SPLIT_PLAN) -> DataFrame:
 
 def training_rows(features: DataFrame, labels: DataFrame, splits: DataFrame) -> DataFrame:
     """Feature rows of each window month inner-joined to their label month's labels."""
-    months = F.broadcast(splits.select(F.col("feature_month").alias("snapshot_date"), "label_month", "split"))
+    months = splits.select(F.col("feature_month").alias("snapshot_date"), "label_month", "split")
     feats = features.join(months, "snapshot_date", "inner")
     labs = labels.select(*KEYS, F.col("snapshot_date").alias("label_month"), "label")
     return feats.join(labs, [*KEYS, "label_month"], "inner").withColumn("feature_month", F.col("snapshot_date"))

@@ -225,7 +225,7 @@ def random_search(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) ->
     """Ten sampled combinations ranked by two-fold mean CV AUC (best refitted)."""
     ranked, _, _ = _search(spark, root, as_of)
     return spark.createDataFrame(
-        [(json.dumps(p, sort_keys=True), float(a) if a == a else None, i + 1) for i, (p, a) in enumerate(ranked)],
+        [(json.dumps(p, sort_keys=True), a, i + 1) for i, (p, a) in enumerate(ranked)],
         "params string, mean_cv_auc double, rank int")
 
 

@@ -12,6 +12,7 @@ from riskloom.config import (
     DRIFT_NUMERIC,
     OUTCOME_LAG_MONTHS,
 )
+from riskloom.functions.cleaning import parse_date
 from riskloom.operators import drift, metrics
 from riskloom.plans.inputs import feature_store, raw, silver_table
 
@@ -106,7 +107,8 @@ def champion_challenger(spark: SparkSession, root: str, a: str = CHAMPION, b: st
     """AUC of two versions over the loans both scored in a month, and the better one.
 
     Each loan's two scores are gathered in one aggregate (no self-join), and
-    only loans scored by both versions are unfolded back into scored rows.
+    only loans scored by both versions are unfolded back into scored rows. A
+    month without known outcomes has no loans yet and null AUCs.
     """
     scored = _scored(spark, root).where(F.col("model_version").isin(a, b))
     paired = (scored.groupBy("snapshot_date", "loan_id")
@@ -124,8 +126,12 @@ def champion_challenger(spark: SparkSession, root: str, a: str = CHAMPION, b: st
     pb = per.where(F.col("model_version") == b).select("snapshot_date", F.col("auc").alias("auc_b"))
     diff = F.col("auc_a") - F.col("auc_b")
     better = F.when(diff.isNull(), F.lit(None)).when(diff > 0, "a").when(diff < 0, "b").otherwise("tie")
-    return pa.join(pb, "snapshot_date", "inner").select(
-        "snapshot_date", F.col("n_loans").cast("long"), "auc_a", "auc_b", diff.alias("diff"), better.alias("better"))
+    by_both = (raw(spark, root, "score_log").where(F.col("model_version").isin(a, b))
+               .groupBy(parse_date("snapshot_date").alias("snapshot_date"))
+               .agg(F.count_distinct("model_version").alias("_n")).where("_n = 2").select("snapshot_date"))
+    months = by_both.join(pa, "snapshot_date", "left").join(pb, "snapshot_date", "left")
+    return months.select(
+        "snapshot_date", F.coalesce("n_loans", F.lit(0)).cast("long").alias("n_loans"), "auc_a", "auc_b", diff.alias("diff"), better.alias("better"))
 
 
 def _version_baselines(scores: DataFrame) -> DataFrame:
@@ -163,7 +169,7 @@ def csi_score_bands(spark: SparkSession, root: str, version: str | None = None)
     base_long = rows.where(F.col("snapshot_date") == F.col("ref_snapshot")).select(
         F.col("model_version").alias("variable"), F.col("prediction_score").alias("value"))
     edges = drift.decile_edges(base_long, ["variable"]).withColumnRenamed("variable", "model_version")
-    banded = (rows.join(F.broadcast(edges), "model_version", "inner")
+    banded = (rows.join(edges, "model_version", "inner")
                   .withColumn("band", drift.bin_of("prediction_score", "edges")))
     means = banded.groupBy("model_version", "snapshot_date", "ref_snapshot", "band").agg(F.avg("amount").alias("m"))
     # At most ten bands per version and month, so this window is tiny.
@@ -194,7 +200,7 @@ def quantile_bins(spark: SparkSession, root: str, measure: str = "fe_8", baselin
     long = drift.to_long(clicks, [measure])
     base = long.where(F.col("snapshot_date") == F.to_date(F.lit(baseline)))
     edges = drift.decile_edges(base, ["variable"])
-    return (long.join(F.broadcast(edges), "variable", "inner")
+    return (long.join(edges, "variable", "inner")
                 .withColumn("bin", drift.bin_of("value", "edges"))
                 .groupBy("snapshot_date", "bin").agg(F.count("*").alias("n")))
 

@@ -17,7 +17,6 @@ from riskloom.session import fresh_work_dir, path_exists
 from riskloom.sources.sinks import read_by_month, write_by_month
 from riskloom.sources.tables import read_raw
 
-HISTORY_START, HISTORY_END = "2023-01-01", "2024-12-01"
 DEFAULT_RUN_DATE = "2024-12-01"
 
 
@@ -86,9 +85,22 @@ def _count_months(spark: SparkSession, path: str, cond, name: str) -> DataFrame:
     return df.where(cond).groupBy("snapshot_date").agg(F.count("*").alias(name))
 
 
-def monthly_backfill(spark: SparkSession, root: str, first: str = HISTORY_START,
-                     last: str = HISTORY_END) -> DataFrame:
-    """Rebuild landing, cleaned, feature and label layers for a month range."""
+def months_of(spark: SparkSession, root: str) -> tuple[str, str]:
+    """First and last snapshot month of the raw sources."""
+    bounds = [read_raw(spark, root, name).agg(F.min(parse_date("snapshot_date")).alias("first"),
+                                              F.max(parse_date("snapshot_date")).alias("last")).first()
+              for name in RAW_SOURCES]
+    found = [b for b in bounds if b["first"]]
+    if not found:
+        raise ValueError(f"no dated rows in the raw sources under {root}")
+    return min(b["first"] for b in found).isoformat(), max(b["last"] for b in found).isoformat()
+
+
+def monthly_backfill(spark: SparkSession, root: str, first: str | None = None, last: str | None = None) -> DataFrame:
+    """Rebuild landing, cleaned, feature and label layers for a month range, by default all months of the sources."""
+    if first is None or last is None:
+        earliest, latest = months_of(spark, root)
+        first, last = first or earliest, last or latest
     return build_layers(spark, root, fresh_work_dir(spark, "layers"), first, last)
 
 

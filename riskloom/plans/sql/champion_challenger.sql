@@ -28,7 +28,10 @@ WITH s AS (
   SELECT snapshot_date, n_positive + n_negative AS n_loans, auc AS auc_a FROM m WHERE model_version = 'credit_model_2024-05-01'
 ), b AS (
   SELECT snapshot_date, auc AS auc_b FROM m WHERE model_version = 'credit_model_2024-04-01'
+), months AS (
+  SELECT snapshot_date FROM s WHERE model_version IN ('credit_model_2024-05-01', 'credit_model_2024-04-01')
+  GROUP BY snapshot_date HAVING COUNT(DISTINCT model_version) = 2
 )
-SELECT snapshot_date, n_loans, auc_a, auc_b, auc_a - auc_b AS diff,
+SELECT snapshot_date, COALESCE(n_loans, 0) AS n_loans, auc_a, auc_b, auc_a - auc_b AS diff,
   CASE WHEN auc_a - auc_b IS NULL THEN NULL WHEN auc_a > auc_b THEN 'a' WHEN auc_a < auc_b THEN 'b' ELSE 'tie' END AS better
-FROM a JOIN b USING (snapshot_date)
+FROM months LEFT JOIN a USING (snapshot_date) LEFT JOIN b USING (snapshot_date)

@@ -138,16 +138,24 @@ def test_thresholds_flag_only_gini_for_july_style_metrics(spark):
                                                                                  (False, False, False)]
 
 
-def test_distributed_and_in_memory_quantiles_agree(spark):
+def test_distributed_quantiles_equal_percentile(spark):
     from riskloom.operators import ranking
     rnd = random.Random(11)
     rows = [("a", float(rnd.randint(0, 40))) for _ in range(500)] + [("b", rnd.random()) for _ in range(333)] \
         + [("c", 2.0), ("d", None)]
     df = spark.createDataFrame(rows, "variable string, value double")
     levels = [i / 10 for i in range(1, 10)]
-    small = {r["variable"]: r["quantiles"] for r in ranking.quantiles(df, ["variable"], levels).collect()}
-    big = {r["variable"]: r["quantiles"]
-           for r in ranking.quantiles(df, ["variable"], levels, in_memory_rows=0).collect()}
-    assert set(small) == set(big) == {"a", "b", "c"}
-    for k in small:
-        assert small[k] == pytest.approx(big[k], abs=1e-12)
+    expected = {r["variable"]: r["q"] for r in df.where("value is not null").groupBy("variable").agg(
+        F.percentile("value", F.array(*[F.lit(q) for q in levels])).alias("q")).collect()}
+    found = {r["variable"]: r["quantiles"] for r in ranking.exact_quantiles(df, ["variable"], levels).collect()}
+    assert set(found) == set(expected) == {"a", "b", "c"}
+    for k in expected:
+        assert found[k] == pytest.approx(expected[k], abs=1e-12)
+
+
+def test_one_extreme_value_leaves_the_ranges_even(spark):
+    from riskloom.operators import ranking
+    points = spark.range(20_000).select(F.lit("a").alias("g"), F.when(F.col("id") == 0, 1e15).otherwise(
+        F.col("id").cast("double")).alias("v"))
+    sizes = [r["count"] for r in ranking.value_ranges(points, ["g"], "v").groupBy("_range").count().collect()]
+    assert len(sizes) == ranking.RANGES and max(sizes) < 3 * 20_000 / ranking.RANGES

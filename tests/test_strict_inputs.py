@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.functions.cleaning import clean_number, parse_date, strip_padding
+from riskloom.operators.governance import metric_rows, parse_documents
 from riskloom.operators.splits import history_splits
 from riskloom.sources.sinks import write_table
 from riskloom.streaming.upsert_table import BucketedUpsertTable
@@ -45,3 +46,16 @@ def test_splits_do_not_share_a_month(spark):
     loans = spark.createDataFrame([(datetime.date.fromisoformat(d),) for d in days], "loan_start_date date")
     found = {(str(r.loan_start_date)[:7], r.split) for r in history_splits(loans).collect()}
     assert found == {("2023-10", "test"), ("2023-11", "test"), ("2023-12", "oot")}
+
+
+def test_candidate_documents_are_judged_one_by_one(spark):
+    # Documents made up for the test: a metric as text, NaN, stray text after the end, cut off, an odd metric.
+    bodies = ['{"model_version": "m1", "cv_auc": "0.75", "results": {"oot": {"auc": 0.5}}}',
+              '{"model_version": "m2", "cv_auc": NaN, "results": {"oot": {"auc": 0.6}}}',
+              '{"model_version": "m3", "cv_auc": 0.7} stray', '{"model_version": "m4", "cv_au',
+              '{"model_version": "m5", "cv_auc": 0.8, "results": {"oot": {"auc": "none"}}}']
+    written = datetime.datetime(2024, 1, 1)
+    meta = spark.createDataFrame([(f"p{i}", written, b) for i, b in enumerate(bodies)],
+                                 "path string, written_at timestamp, body string")
+    rows = metric_rows(parse_documents(meta)).where("split = 'oot'").collect()
+    assert {r.model_version: (r.auc, r.cv_auc) for r in rows} == {"m1": (0.5, 0.75), "m2": (0.6, None), "m5": (None, 0.8)}
