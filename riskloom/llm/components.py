@@ -42,6 +42,13 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         roots.select("node", F.col("node").alias("component")))
 
 
+def merge_clusters(clusters: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    """``clusters`` (id, cluster) after joining the clusters that ``links`` (a, b) connect."""
+    merged = connected_components(links, scratch)
+    return scratch.save(clusters.join(merged, clusters["cluster"] == merged["node"], "left")
+                        .select("id", F.coalesce("component", "cluster").alias("cluster")))
+
+
 def _downward(links: DataFrame) -> DataFrame:
     """Distinct links from the larger to the smaller node, without loops."""
     return links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()

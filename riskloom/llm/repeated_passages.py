@@ -7,10 +7,11 @@ cut alike wherever it stands.
 
 1. Each paragraph gets a few MinHash keys of its five-word shingles, as few as
    reach the wanted recall.
-2. Paragraphs of different documents that share a key are compared with the one
-   in the first document, on their full shingle sets.
-3. Similar paragraphs form components, of which the first copy stays. The others
-   are removed where they make up a passage of at least 25 words together.
+2. Paragraphs with equal shingle sets are copies. Of the different sets that share
+   a key, each is compared with one of them, and where that leaves several
+   clusters, all are compared with each other.
+3. Of each cluster the copies in the first document stay. The others are removed
+   where they make up a passage of at least 25 words together.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.components import connected_components
+from riskloom.llm.components import merge_clusters
+from riskloom.llm.crowded_buckets import cluster_links
 from riskloom.llm.storage import Scratch
 from riskloom.llm.words import SHINGLE_WORDS, find_words, mix, shared, shingle_set, shingles, slices, text_bytes
 
@@ -136,30 +138,25 @@ def repeated_passages(documents: DataFrame, percent: int = SIMILARITY_PERCENT, r
     keys = texts.mapInArrow(_keys(tune_bands(percent / 100, recall)), "key long, id long, word int")
     repeated = scratch.save(keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
                             .where("first < last").select("key", "first"))
-    places = scratch.save(keys.join(repeated, "key"))
-    # A document can hold a key more than once; its first place stands for it.
-    leaders = places.where("id = first").groupBy("key").agg(F.min("word").alias("first_word"))
-    pairs = scratch.save(places.where("id > first").join(leaders, "key")
-                         .select(F.struct("id", "word").alias("a"),
-                                 F.struct(F.col("first").alias("id"), F.col("first_word").alias("word")).alias("b"))
-                         .distinct())
-    wanted = (pairs.select(F.explode(F.array("a", "b")).alias("paragraph")).distinct()
-              .groupBy(F.col("paragraph.id").alias("wanted_id"))
-              .agg(F.collect_list("paragraph.word").alias("wanted")))
+    places = scratch.save(keys.join(repeated, "key", "left_semi").select("key", "id", "word"))
+    wanted = places.groupBy(F.col("id").alias("wanted_id")).agg(F.collect_set("word").alias("wanted"))
     paragraphs = scratch.save(texts.join(scratch.save(wanted), F.col("id") == F.col("wanted_id"))
                               .select("id", "text", "wanted").mapInArrow(
         _wanted_sets, "id long, word int, n_words int, start long, stop long, shingles binary")
         .dropDuplicates(["id", "word"]))
-    sets = paragraphs.select(F.struct("id", "word").alias("paragraph"), "shingles")
-    links = (pairs.join(sets.select(F.col("paragraph").alias("a"), F.col("shingles").alias("a_shingles")), "a")
-             .join(sets.select(F.col("paragraph").alias("b"), F.col("shingles").alias("b_shingles")), "b")
-             .mapInArrow(_similar(percent), "a struct<id:long,word:int>, b struct<id:long,word:int>"))
-    copies = (connected_components(links, scratch).where("node.id > component.id")
-              .select("node.id", "node.word", F.col("component.id").alias("kept_in")))
+    sets = scratch.save(paragraphs.groupBy("shingles").agg(F.min("id").alias("first"))
+                        .withColumn("set", F.monotonically_increasing_id()))
+    paragraphs = scratch.save(paragraphs.join(sets.select("shingles", "set"), "shingles").drop("shingles"))
+    clusters = _cluster(places.join(paragraphs, ["id", "word"]).select("key", F.col("set").alias("id")).distinct(),
+                        sets.select(F.col("set").alias("id"), "shingles"), percent, scratch)
+    owned = sets.select(F.col("set").alias("id"), "first").join(clusters, "id")
+    kept = owned.groupBy("cluster").agg(F.min("first").alias("kept_in"))
+    copies = paragraphs.join(owned.join(kept, "cluster").select(F.col("id").alias("set"), "kept_in"), "set").where(
+        "id > kept_in")
     # Neighbouring copies make up one passage, with the few words that a cut leaves between them.
     order = Window.partitionBy("id").orderBy("word")
     ends = F.lag(F.col("word") + F.col("n_words")).over(order)
-    runs = (copies.join(paragraphs.drop("shingles"), ["id", "word"])
+    runs = (copies
             .withColumn("begins", F.coalesce((ends + SHINGLE_WORDS <= F.col("word")).cast("int"), F.lit(1)))
             .withColumn("passage", F.sum("begins").over(order)))
     return (runs.groupBy("id", "passage")
@@ -169,6 +166,20 @@ def repeated_passages(documents: DataFrame, percent: int = SIMILARITY_PERCENT, r
             .select(F.col("id").alias(id_column), "start", "stop", "n_words", "kept_in"))
 
 
+def _cluster(buckets: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """(id, cluster) of all sets, given the buckets (key, id) that they share."""
+    buckets = scratch.save(buckets)
+    leaders = scratch.save(buckets.groupBy("key").agg(F.min("id").alias("b"), F.count("*").alias("members")))
+    pairs = buckets.join(leaders, "key").where("id > b").select(F.col("id").alias("a"), "b").distinct()
+    links = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("a_shingles")), "a")
+             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("b_shingles")), "b")
+             .mapInArrow(_similar(percent), "a long, b long"))
+    clusters = merge_clusters(sets.select("id", F.col("id").alias("cluster")), links, scratch)
+    # The leaders have met all others; what is left are the pairs without them.
+    rest = buckets.join(leaders.where("members > 2"), "key").where("id > b").select("key", "id")
+    return merge_clusters(clusters, cluster_links(rest.join(clusters, "id"), sets, percent, scratch), scratch)
+
+
 def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
     kept = []
     for text, own in zip(texts.to_pylist(), spans.to_pylist()):

@@ -32,6 +32,17 @@ def test_repeated_passages_are_cut_once(documents, sentence, odd_texts):
     assert repeated_passages(table.limit(0)).count() == 0
 
 
+def test_copies_are_found_behind_a_reworded_version(documents, sentence):
+    rows = []
+    for i in range(40):
+        words = sentence(3000 + i, 30).split()
+        reworded = [*words[:12], "reworded", *words[13:]]
+        copy = words if i % 2 else [*words[:-1], "end"]
+        rows += [(i, " ".join(reworded)), (100 + i, " ".join(words)), (200 + i, " ".join(copy))]
+    found = {r.doc_id: r.kept_in for r in repeated_passages(documents(rows)).collect()}
+    assert found == {200 + i: 100 + i for i in range(40)}
+
+
 def _words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
