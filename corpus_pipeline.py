@@ -5,8 +5,8 @@ that it keeps, with all their columns; the last returns their places in training
 sequences. ``run`` applies the stages in order and writes each result to the
 cluster's shared folder, so a failure costs one stage at most.
 
-Rows without a doc_id can't be named as copies of others, so the two stages that
-remove copies keep them.
+Every row is judged by its own text: rows that lack a doc_id or share one are told
+apart by numbers.
 """
 
 from __future__ import annotations
@@ -29,30 +29,40 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     return docs.where(toxicity(F.col("text"), model) < 0.5)
 
 
+def number_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Add ``_row``, which names each row and rises with doc_id; rows without one come last.
+
+    Where doc_ids name the rows already, they are the numbers.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        return docs.withColumn("_row", F.col("doc_id"))
+    ordered = (docs.withColumn("_row", F.monotonically_increasing_id())
+               .orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"), "_row"))
+    return Scratch(spark, "numbered-rows").save(ordered.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document, that with the smallest doc_id, of each group of near duplicates."""
-    groups = Scratch(spark, "document-groups").save(near_duplicates(docs))
-    dropped = groups.where("not kept and doc_id is not null").select("doc_id").distinct()
-    kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
-    repeated = Scratch(spark, "repeated-ids").save(
-        groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    if repeated.isEmpty():
-        return kept
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(
-        kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
+    rows = number_rows(spark, docs)
+    groups = near_duplicates(rows, id_column="_row")
+    dropped = Scratch(spark, "near-copies").save(groups.where("not kept").select("_row"))
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds out of the texts."""
-    passages = Scratch(spark, "passages").save(repeated_passages(docs))
-    return remove_passages(docs, passages).withColumn("n_chars", F.char_length("text").cast("long"))
+    rows = number_rows(spark, docs)
+    passages = Scratch(spark, "passages").save(repeated_passages(rows, id_column="_row"))
+    return (remove_passages(rows, passages, id_column="_row").select(docs.columns)
+            .withColumn("n_chars", F.char_length("text").cast("long")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents without benchmark passages."""
-    found = find_contamination(docs, table(spark, tables_dir, "benchmark"))
-    leaked = Scratch(spark, "contaminated").save(found.where("contaminated").select("doc_id").distinct())
-    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["doc_id"]), "left_anti")
+    rows = number_rows(spark, docs)
+    found = find_contamination(rows, table(spark, tables_dir, "benchmark"), id_column="_row")
+    leaked = Scratch(spark, "contaminated").save(found.where("contaminated").select("_row"))
+    return rows.join(leaked, "_row", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
