@@ -15,8 +15,9 @@ documents form groups.
    agree by chance, drops hopeless pairs; the rest are verified on full sets.
 4. Links merge groups. Then keys of two bands, other ones each time, deal the
    documents to smaller buckets, and those that hold members of several groups
-   are searched with four random leaders, until two searches in a row link
-   nothing new.
+   are searched with four random leaders, until a search links nothing new.
+5. Where a band key is still shared by several groups, all its documents are
+   compared with each other on full sets.
 
 A pair at the threshold shares no band key with a probability of 0.00003;
 more similar pairs are missed still less often.
@@ -32,7 +33,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.components import connected_components
+from riskloom.llm.components import merge_clusters
+from riskloom.llm.crowded_buckets import cluster_links
 from riskloom.llm.storage import Scratch
 from riskloom.llm.words import find_words, mix, shared, shingle_set, slices
 
@@ -103,6 +105,16 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             })
 
 
+def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start, stop in slices(batch["text"]):
+            words = find_words(batch["text"].slice(start, stop - start))
+            yield pa.RecordBatch.from_pydict({
+                "id": batch["id"].slice(start, stop - start),
+                "shingles": pa.array([shingle_set(words.hashes[a:b]).tobytes()
+                                      for a, b in zip(words.offsets, words.offsets[1:])], pa.binary())})
+
+
 def _promising(percent: int):
     threshold = percent / 100
     least = threshold - ESTIMATE_MARGIN * np.sqrt(threshold * (1 - threshold) / BUCKETS)
@@ -174,25 +186,29 @@ def _cluster(texts: DataFrame, sketches: DataFrame, classes: DataFrame, percent:
                            .select("id", "size", "sketch", "bands").dropDuplicates(["id"]))
     member_texts = scratch.save(texts.join(members.select("id"), "id", "left_semi"))
     clusters = members.select("id", F.col("id").alias("cluster"))
-    search = fruitless = 0
-    compared = None
-    while fruitless < 2:
+    search, compared = 0, None
+    while True:
         pairs = _pairs(members, clusters, search)
         if compared:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         pairs = scratch.save(pairs)
         compared = compared.union(pairs) if compared else pairs
         links = scratch.save(_links(pairs, members, clusters, member_texts, percent))
-        if links.isEmpty():
-            fruitless += 1
-        else:
-            fruitless = 0
-            merged = connected_components(links, scratch)
-            clusters = scratch.save(
-                clusters.join(merged, clusters["cluster"] == merged["node"], "left")
-                .select("id", F.coalesce("component", "cluster").alias("cluster")))
         search += 1
-    return clusters.select(F.col("id").alias("least"), "cluster")
+        if not links.isEmpty():
+            clusters = merge_clusters(clusters, links, scratch)
+        elif search > 1:
+            break
+    # The first search compared each band's least id with all others; what is left are the pairs without it.
+    rest = (members.select("id", F.explode("bands").alias("key"))
+            .join(crowded.select("key", "first"), "key").where("id > first").select("key", "id"))
+    several = rest.join(clusters, "id").groupBy("key").agg(
+        F.min("cluster").alias("low"), F.max("cluster").alias("high")).where("low < high")
+    rest = scratch.save(rest.join(several, "key", "left_semi"))
+    sets = (member_texts.join(rest.select("id").distinct(), "id", "left_semi")
+            .mapInArrow(_shingle_sets, "id long, shingles binary").dropDuplicates(["id"]))
+    links = cluster_links(rest.join(clusters, "id"), sets, percent, scratch)
+    return merge_clusters(clusters, links, scratch).select(F.col("id").alias("least"), "cluster")
 
 
 def _pairs(members: DataFrame, clusters: DataFrame, search: int) -> DataFrame:

@@ -41,6 +41,24 @@ def test_groups_equal_those_of_all_pairs(documents, sentence, odd_texts):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == _groups(rows)
 
 
+def test_pairs_inside_a_crowd_below_the_threshold(documents, sentence):
+    chosen, base, rows = random.Random(8), sentence(900, 404).split(), []
+
+    def edited(words, places):
+        words = list(words)
+        for place in places:
+            words[5 * place + 4] = f"edit{chosen.random()}"
+        return words
+
+    for _ in range(250):
+        rows.append(edited(base, chosen.sample(range(80), 9)))
+    for words in rows[:40]:
+        rows.append(edited(words, chosen.sample(range(80), 10)))
+    rows = list(enumerate(" ".join(words) for words in rows))
+    found = near_duplicates(documents(rows)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == _groups(rows)
+
+
 def test_repeated_and_unnamed_rows(documents, sentence):
     text = sentence(3, 40)
     found = near_duplicates(documents([(5, text), (5, text), (None, text), (None, None), (7, text.replace("l", "L"))])).collect()
