@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.contamination import find_contamination
 from riskloom.llm.fingerprints import PrefixHashes, likeness, with_next
+from riskloom.llm.line_dedup import LineIndex
 from riskloom.llm.near_duplicates import near_duplicates
 from riskloom.llm.packing import pack_documents
 from riskloom.llm.pseudo_likelihood import score_documents
@@ -111,3 +112,10 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     """How well each document's words fit the corpus."""
     return score_documents(table(spark, root, "documents"))
+
+
+def unique_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that ten or more documents hold."""
+    documents, index = table(spark, root, "documents"), LineIndex(spark, fresh_work_dir(spark, "line-index"))
+    index.add(documents)
+    return index.clean(documents).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
