@@ -23,6 +23,7 @@ from riskloom.llm.repeated_passages import repeated_passages
 from riskloom.llm.token_counts import count_tokens
 from riskloom.llm.toxicity import is_held_out, toxicity, train
 from riskloom.llm.url_filter import judge_urls
+from riskloom.llm.whitening import whitened_components
 from riskloom.llm.zip_archives import read_archives, write_archives
 from riskloom.session import fresh_work_dir
 
@@ -119,3 +120,8 @@ def unique_lines(spark: SparkSession, root: str) -> DataFrame:
     documents, index = table(spark, root, "documents"), LineIndex(spark, fresh_work_dir(spark, "line-index"))
     index.add(documents)
     return index.clean(documents).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the sixteen main components of all embeddings, each scaled to variance one."""
+    return whitened_components(table(spark, root, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))
