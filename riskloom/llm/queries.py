@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.contamination import find_contamination
+from riskloom.llm.conversation_trie import prefix_trie
 from riskloom.llm.fingerprints import PrefixHashes, likeness, with_next
 from riskloom.llm.line_dedup import LineIndex
 from riskloom.llm.near_duplicates import near_duplicates
@@ -125,3 +126,12 @@ def unique_lines(spark: SparkSession, root: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Every embedding on the sixteen main components of all embeddings, each scaled to variance one."""
     return whitened_components(table(spark, root, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def conversation_prefixes(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct beginning of the conversations, where each hundred branches off from its first one.
+
+    A conversation takes up to five turns from that one; how many follows from its id.
+    """
+    conv = F.col("conv_id")
+    return prefix_trie(table(spark, root, "conversations"), conv - conv % 100, F.crc32(conv.cast("string")) % 6)
