@@ -137,6 +137,5 @@ TOP_FEATURES = 20
 
 # The version deployed at the end of the recorded scoring history.
 DEPLOYED_VERSION = "credit_model_2024-05-01"
-MODEL_FAMILY = "credit_model"
 # Run months of the candidate choice, first and last.
 RUN_MONTHS = ("2023-12-01", "2024-12-01")

@@ -150,6 +150,48 @@ def mean_shift(long_df: DataFrame, baseline: str, eps: float = PSI_EPSILON) -> D
                        base_month.alias("ref_snapshot"), csi.alias("csi")))
 
 
+def compare_months(store: DataFrame, numerics, categoricals, pairs: DataFrame) -> DataFrame:
+    """PSI and CSI of every variable for several months, each against its own baseline month.
+
+    ``pairs`` holds distinct rows (curr_snapshot, ref_snapshot); those with a
+    month that ``store`` lacks are left out. A month is counted once for each
+    baseline that it is compared with, all in one pass over the store. The
+    measures are those of ``psi_numeric``, ``mean_shift`` and ``psi_categorical``.
+    """
+    have = store.select("snapshot_date").distinct()
+    pairs = (pairs.join(have.withColumnRenamed("snapshot_date", "curr_snapshot"), "curr_snapshot", "left_semi")
+             .join(have.withColumnRenamed("snapshot_date", "ref_snapshot"), "ref_snapshot", "left_semi"))
+    refs = pairs.select("ref_snapshot").distinct()
+    uses = pairs.select(F.col("curr_snapshot").alias("snapshot_date"), "ref_snapshot").union(
+        refs.select("ref_snapshot", "ref_snapshot")).distinct()
+    key = ["ref_snapshot", "variable"]
+
+    numeric = to_long(store, numerics)
+    edges = decile_edges(numeric.withColumnRenamed("snapshot_date", "ref_snapshot").join(refs, "ref_snapshot"), key)
+    sides = (numeric.join(uses, "snapshot_date").join(edges, key).withColumn("_bin", bin_of("value", "edges"))
+             .groupBy(*key, "snapshot_date").agg(bin_count_array("_bin", DRIFT_BINS).alias("counts"),
+                                                 F.avg("value").alias("mean"), F.stddev_pop("value").alias("std")))
+    base = sides.where("snapshot_date = ref_snapshot").select(
+        *key, F.col("counts").alias("base_counts"), F.col("mean").alias("base_mean"), "std")
+    shifts = (sides.drop("std").withColumnRenamed("snapshot_date", "curr_snapshot").join(base, key)
+              .join(pairs, ["curr_snapshot", "ref_snapshot"], "left_semi")
+              .select("curr_snapshot", *key, F.lit("numeric").alias("type"), psi_expr("base_counts", "counts").alias("psi"),
+                      (F.abs(F.col("mean") - F.col("base_mean")) / (F.col("std") + PSI_EPSILON)).alias("csi")))
+
+    shares = category_shares(to_long(store, categoricals, value_type="string"), ["variable", "snapshot_date"])
+    none = F.lit(None).cast("double")
+    current = pairs.join(shares.withColumnRenamed("snapshot_date", "curr_snapshot"), "curr_snapshot").select(
+        "curr_snapshot", *key, "category", F.col("share").alias("a"), none.alias("e"))
+    baseline = pairs.join(shares.withColumnRenamed("snapshot_date", "ref_snapshot"), "ref_snapshot").select(
+        "curr_snapshot", *key, "category", none.alias("a"), F.col("share").alias("e"))
+    both = current.union(baseline).groupBy("curr_snapshot", *key, "category").agg(F.max("a").alias("a"), F.max("e").alias("e"))
+    a, e = F.coalesce("a", F.lit(0.0)), F.coalesce("e", F.lit(0.0))
+    term = (a - e) * F.ln(F.coalesce("a", F.lit(PSI_EPSILON)) / F.coalesce("e", F.lit(PSI_EPSILON)))
+    moves = both.groupBy("curr_snapshot", *key).agg(F.sum(term).alias("psi")).select(
+        "curr_snapshot", *key, F.lit("categorical").alias("type"), "psi", F.abs("psi").alias("csi"))
+    return shifts.union(moves)
+
+
 def drift_tier(value: str | F.Column) -> F.Column:
     """Stable below 0.10, Moderate below 0.25, otherwise Significant (null and NaN too)."""
     value = F.col(value) if isinstance(value, str) else value

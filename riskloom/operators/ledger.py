@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.config import LABEL_DEF_CUMULATIVE, LABEL_MOB
-
+from riskloom.functions.cleaning import parse_date
 
 
 def _overdue():
@@ -89,3 +89,66 @@ def customer_onset_flags(ledger_raw: DataFrame, k: int) -> DataFrame:
              ((F.col("_n_before") > 0) & (F.col("_n_before") == F.col("_n_zero_before"))).alias("clean_before"),
              F.coalesce("ever_overdue", F.lit(False)).alias("ever_overdue"),
              F.coalesce("overdue_by_k", F.lit(False)).alias("overdue_by_k"))
+
+
+def prior_history(ledger: DataFrame) -> DataFrame:
+    """Each borrower's earlier loans as known on the day that a new loan starts.
+
+    A ledger row is known from the day after its loan's start, its snapshot and
+    its extract. So each loan gives a few dated changes to the borrower's totals,
+    and the totals on any day are running sums over the changes until then. The
+    changes are added up per borrower and day first: an account with very many
+    loans has no more of them than there are days.
+    """
+    extracted = F.date_from_unix_date(F.expr("unix_micros(extract_ts) div 86400000000").cast("int"))
+    rows = ledger.where("loan_start_date is not null").withColumn(
+        "day", F.date_add(F.greatest("loan_start_date", "snapshot_date", extracted), 1))
+    days = rows.groupBy("Customer_ID", "loan_id", "day").agg(
+        F.max(F.struct("installment_num", "extract_ts", "balance")).alias("state"),
+        F.max(F.when(_overdue(), 1).otherwise(0)).alias("overdue"),
+        F.max(F.when(_overdue(), F.col("snapshot_date"))).alias("last_overdue"))
+    order = Window.partitionBy("Customer_ID", "loan_id").orderBy("day")
+    until = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Decimals add up exactly, so that a repaid loan leaves nothing behind.
+    totals = days.select("Customer_ID", "loan_id", "day", "last_overdue", F.max("overdue").over(until).alias("n_overdue_loans"),
+                         F.coalesce(F.max("state").over(until)["balance"], F.lit(0.0)).cast("decimal(38,10)").alias("open_balance"))
+    changes = totals.select("Customer_ID", "day", "last_overdue", F.when(F.lag("day").over(order).isNull(), 1).otherwise(0)
+                            .alias("n_loans"), *[(F.col(c) - F.coalesce(F.lag(c).over(order), F.lit(0))).alias(c)
+                                                 for c in ("n_overdue_loans", "open_balance")])
+    starts = ledger.where("loan_start_date is not null").select("Customer_ID", F.col("loan_start_date").alias("day")).distinct()
+    sums = ("n_loans", "n_overdue_loans", "open_balance")
+    daily = (changes.withColumn("starts", F.lit(False))
+             .unionByName(starts.withColumn("starts", F.lit(True)), allowMissingColumns=True)
+             .groupBy("Customer_ID", "day").agg(F.bool_or("starts").alias("starts"), F.max("last_overdue").alias("last_overdue"),
+                                                *[F.sum(c).alias(c) for c in sums]))
+    so_far = Window.partitionBy("Customer_ID").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = daily.select("Customer_ID", "day", "starts", F.max("last_overdue").over(so_far).alias("last_overdue"),
+                         *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in sums])
+    return known.where("starts").select(
+        "Customer_ID", F.col("day").alias("loan_start_date"), F.col("n_loans").cast("long"),
+        F.col("n_overdue_loans").cast("long"), F.col("open_balance").cast("double"), "last_overdue")
+
+
+def arrears_state() -> Column:
+    """Instalments behind: 0 to 3, where 3 stands for three or more."""
+    behind = F.round(F.col("overdue_amt") / F.col("due_amt"))
+    return (F.when(~F.coalesce(_overdue(), F.lit(False)), 0)
+            .when(~F.coalesce(F.col("due_amt") > 0, F.lit(False)), 1)
+            .otherwise(F.least(F.greatest(behind, F.lit(1)), F.lit(3))).cast("int"))
+
+
+def roll_rates(ledger_raw: DataFrame) -> DataFrame:
+    """How many loans move from each arrears state to each other one, month by month.
+
+    The latest extract of each instalment counts. Missing instalments give no move.
+    """
+    latest = latest_state(ledger_raw.select("loan_id", F.col("installment_num").alias("mob"), "extract_ts",
+                                            "loan_start_date", "overdue_amt", "due_amt"))
+    order = Window.partitionBy("loan_id").orderBy("mob")
+    states = latest.select("mob", parse_date("loan_start_date").alias("start"), arrears_state().alias("to_state"),
+                           F.lag("mob").over(order).alias("last_mob"), F.lag(arrears_state()).over(order).alias("from_state"))
+    moves = states.where("mob = last_mob + 1 and start is not null").groupBy(
+        F.trunc(F.add_months("start", F.col("mob")), "month").alias("month"), "from_state", "to_state").agg(
+        F.count("*").alias("n_loans"))
+    # At most sixteen rows a month are left to share out.
+    return moves.withColumn("share", F.col("n_loans") / F.sum("n_loans").over(Window.partitionBy("month", "from_state")))

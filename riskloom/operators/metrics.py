@@ -1,49 +1,44 @@
 """Exact, grouped model-performance metrics: ROC AUC, Gini, KS and confusion counts.
 
 All metrics take grouping columns, so one job evaluates every model version
-and month at once. AUC and KS need running class counts over sorted scores;
-a single global window would put a whole group into one task, so scores are
-first collapsed to distinct values, cut into ordered ranges per group, and
-the running sums are taken within each range plus the totals of the ranges
-before it. Every step is a grouped aggregate or a window over a bounded
-partition, so the work spreads over the cluster however large a group is.
+and month at once. AUC and KS need running class counts over sorted scores.
+A single global window would put a whole group into one task, so scores are
+collapsed to distinct values and the running sums are taken over even slices of
+them (see ``ranking``), however large a group is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.config import ALERT_FLOORS, LABEL_MOB, SCORE_CUTOFF
 from riskloom.functions.cleaning import parse_date
-from riskloom.operators.ranking import running_totals
-from riskloom.session import cut_lineage
-
-RANGES_PER_GROUP = 1024
+from riskloom.operators.ranking import running_totals, sorted_slices
 
 
 def score_points(df: DataFrame, group_cols: list[str], score: str = "score", label: str = "label",
-                 checkpoint: bool = True) -> DataFrame:
+                 ranked: bool = True) -> DataFrame:
     """Class counts per group and distinct score: ``score``, ``pos``, ``neg``.
 
     This is the only pass over the scored rows; every metric below is
-    derived from it. The points are checkpointed, because the running sums
-    read them along several branches.
+    derived from it. With ``ranked`` the points are stored in sorted slices,
+    ready for running sums.
     """
     g = list(group_cols)
     points = df.groupBy(*g, F.col(score).alias("score")).agg(
         F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).alias("pos"),
         F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).alias("neg"))
-    return cut_lineage(points) if checkpoint else points
+    return sorted_slices(points, g, "score") if ranked else points
 
 
-def rank_curve(points: DataFrame, group_cols: list[str], ranges: int = RANGES_PER_GROUP) -> DataFrame:
+def rank_curve(points: DataFrame, group_cols: list[str]) -> DataFrame:
     """Per group and distinct score: class counts at the score and strictly below it.
 
     Output columns: group columns, ``score``, ``pos``, ``neg``, ``pos_below``,
     ``neg_below``, ``n_pos``, ``n_neg`` (group totals).
     """
-    curve = running_totals(points, group_cols, "score", ["pos", "neg"], ranges)
+    curve = running_totals(points, group_cols, "score", ["pos", "neg"])
     return curve.select(*group_cols, "score", "pos", "neg", F.col("pos_total").alias("n_pos"),
                         F.col("neg_total").alias("n_neg"), "pos_below", "neg_below")
 
@@ -90,14 +85,14 @@ def confusion_from_points(points: DataFrame, group_cols: list[str], cutoff: floa
 def confusion(df: DataFrame, group_cols: list[str], score: str = "score", label: str = "label",
               cutoff: float = SCORE_CUTOFF) -> DataFrame:
     """Confusion metrics per group of scored rows (one aggregate pass)."""
-    return confusion_from_points(score_points(df, group_cols, score, label, checkpoint=False), group_cols, cutoff)
+    return confusion_from_points(score_points(df, group_cols, score, label, ranked=False), group_cols, cutoff)
 
 
 def performance(df: DataFrame, group_cols: list[str], score: str = "score", label: str = "label",
                 cutoff: float = SCORE_CUTOFF) -> DataFrame:
     """AUC, Gini, KS and confusion metrics per group, with row and positive counts.
 
-    Both metric families come from the same checkpointed score points, so
+    Both metric families come from the same stored score points, so
     the scored rows are aggregated once.
     """
     points = score_points(df, group_cols, score, label)
@@ -159,3 +154,20 @@ def persistent_breach(flags: DataFrame, version_col: str = "model_version",
     breach = (F.col("auc_breach") | F.col("gini_breach")
               | (F.col("ks_breach") & F.coalesce(F.col("_prev_ks"), F.lit(False))))
     return joined.select(*flags.columns, breach.alias("breach"))
+
+
+def calibration(scored: DataFrame, group_col: str = "model_version") -> DataFrame:
+    """Predicted and observed default rates per group and score band of a tenth.
+
+    ``captured`` is the share of the group's defaults in this band and those above.
+    """
+    # Counting borders avoids the rounding of score x 10.
+    borders = F.array(*[F.lit(k / 10) for k in range(1, 10)])
+    band = F.size(F.filter(borders, lambda border: border <= F.col("score")))
+    bands = scored.groupBy(group_col, band.alias("band")).agg(
+        F.count("*").alias("n_loans"), F.sum("label").alias("n_defaults"), F.avg("score").alias("mean_score"))
+    group = Window.partitionBy(group_col)
+    above = group.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return bands.select(group_col, "band", "n_loans", "n_defaults", "mean_score",
+                        (F.col("n_defaults") / F.col("n_loans")).alias("default_rate"),
+                        F.try_divide(F.sum("n_defaults").over(above), F.sum("n_defaults").over(group)).alias("captured"))

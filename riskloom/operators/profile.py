@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from riskloom.functions.cleaning import parse_date
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
+def union_all(frames: list[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows, columns matched by name; with ``fill_missing`` a column that a frame lacks is null there."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=fill_missing), frames)
 
 
 def snapshot_counts(raw: DataFrame, table_name: str) -> DataFrame:

@@ -1,14 +1,11 @@
 """Running totals over sorted values, distributed within very large groups.
 
 A running sum over one sorted group is a window with the whole group in a
-single task. Here the sorted values of each group are cut into ``ranges``
-ranges at its approximate quantiles, so that each holds about as many values
-wherever they lie; totals of each range are summed across ranges (a window
-over at most ``ranges`` rows per group) and the running sums are taken inside
-each range (a window partitioned by group and range). The borders only deal
-out the work: results don't depend on them. Exact
-ranks, AUC and quantiles are built on it without any group meeting in one
-task.
+single task. Here the values are sorted over all tasks at once, so that each
+task holds an even slice of them, whatever groups they belong to and wherever
+they lie. The running sums are taken inside each slice, and the totals of a
+group's earlier slices are added. Exact ranks, AUC and quantiles are built on it
+without any group meeting in one task.
 """
 
 from __future__ import annotations
@@ -16,37 +13,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-RANGES = 128
+from riskloom.session import cut_lineage
 
+SLICE = "_slice"
 
-def value_ranges(points: DataFrame, group_cols, order_col: str, weights=(), ranges: int = RANGES) -> DataFrame:
-    """Add ``_range``, the number of the value range of ``order_col`` in its group, and ``<w>_total``."""
-    g = list(group_cols)
-    levels = F.array(*[F.lit(i / ranges) for i in range(1, ranges)])
-    totals = points.groupBy(*g).agg(F.percentile_approx(order_col, levels, F.lit(10 * ranges)).alias("_borders"),
-                                    *[F.sum(w).alias(f"{w}_total") for w in weights])
-    below = F.size(F.filter("_borders", lambda border: border < F.col(order_col)))
-    return points.join(totals, g, "inner").withColumn("_range", below).drop("_borders")
 
+def sorted_slices(points: DataFrame, group_cols, order_col: str) -> DataFrame:
+    """Add the number of the even slice of the sorted rows that each row is in.
+
+    The result is stored: slices must not move when a task is repeated.
+    """
+    return cut_lineage(points.repartitionByRange(*group_cols, order_col).withColumn(SLICE, F.spark_partition_id()))
 
-def running_totals(points: DataFrame, group_cols, order_col: str, weights, ranges: int = RANGES) -> DataFrame:
+
+def running_totals(points: DataFrame, group_cols, order_col: str, weights) -> DataFrame:
     """Add ``<w>_below`` (sum of ``w`` over rows with a smaller ``order_col``) and ``<w>_total``.
 
     ``points`` must hold one row per group and distinct ``order_col`` value
-    (aggregate first); the order column must be numeric.
+    (aggregate first). It may come from ``sorted_slices`` already.
     """
-    g = list(group_cols)
-    weights = list(weights)
-    ranged = value_ranges(points, g, order_col, weights, ranges)
-    before = Window.partitionBy(*g).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (ranged.groupBy(*g, "_range").agg(*[F.sum(w).alias(f"_r_{w}") for w in weights])
-                     .select(*g, "_range", *[F.coalesce(F.sum(f"_r_{w}").over(before), F.lit(0)).alias(f"_o_{w}")
-                                             for w in weights]))
-    inside = Window.partitionBy(*g, "_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    out = ranged.join(offsets, [*g, "_range"], "inner")
-    return out.select(*points.columns, *[f"{w}_total" for w in weights],
-                      *[(F.col(f"_o_{w}") + F.coalesce(F.sum(w).over(inside), F.lit(0))).alias(f"{w}_below")
-                        for w in weights])
+    g, weights = list(group_cols), list(weights)
+    sliced = points if SLICE in points.columns else sorted_slices(points, g, order_col)
+    group = Window.partitionBy(*g)
+    earlier = group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    slices = sliced.groupBy(*g, SLICE).agg(*[F.sum(w).alias(f"_s_{w}") for w in weights]).select(
+        *g, SLICE, *[F.sum(f"_s_{w}").over(group).alias(f"{w}_total") for w in weights],
+        *[F.coalesce(F.sum(f"_s_{w}").over(earlier), F.lit(0)).alias(f"_o_{w}") for w in weights])
+    inside = Window.partitionBy(*g, SLICE).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    return sliced.join(slices, [*g, SLICE]).select(
+        *[c for c in points.columns if c != SLICE], *[f"{w}_total" for w in weights],
+        *[(F.col(f"_o_{w}") + F.coalesce(F.sum(w).over(inside), F.lit(0))).alias(f"{w}_below") for w in weights])
 
 
 def exact_quantiles(long_df: DataFrame, group_cols, levels, value_col: str = "value") -> DataFrame:

@@ -2,12 +2,13 @@
 
 Each cleaner is one projection over the raw rows (no shuffle). Rows without a
 customer or with a snapshot date that does not parse are dropped; repeated
-rows stay, as they were exported.
+rows stay, as they were exported. ``keep`` names further columns of the raw
+table that the cleaned rows carry along.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.config import ACTIVITY_MEASURES
@@ -35,31 +36,23 @@ MONTHLY_BALANCE_JUNK = "__-333333333333333333333333333__"
 CHANGED_LIMIT_JUNK = "_"
 
 
-def month_list(month) -> list[str] | None:
-    """Normalise a month argument: None (all), one 'yyyy-MM-dd' text, or several."""
-    if month is None:
-        return None
-    if isinstance(month, str):
-        return [month]
-    return [str(m) for m in month]
-
-
 def keyed_snapshot_rows(raw: DataFrame, month=None) -> DataFrame:
     """Rows with a customer and a parsable snapshot date, optionally some months.
 
-    The snapshot date is parsed once here; a month filter compares the raw
-    text, so it is pushed into the Parquet scan.
+    ``month`` is a 'yyyy-MM-dd' text, several of them, or a condition on the raw
+    text, which is pushed into the Parquet scan. The date is parsed once here.
     """
     df = raw
-    months = month_list(month)
-    if months is not None:
-        df = df.where(F.col("snapshot_date").isin(months))
+    if isinstance(month, str):
+        month = [month]
+    if month is not None:
+        df = df.where(month if isinstance(month, Column) else F.col("snapshot_date").isin([str(m) for m in month]))
     return (df.where(F.col("Customer_ID").isNotNull())
               .withColumn("snapshot_date", parse_date("snapshot_date"))
               .where(F.col("snapshot_date").isNotNull()))
 
 
-def clean_attributes(raw: DataFrame, month=None) -> DataFrame:
+def clean_attributes(raw: DataFrame, month=None, keep=()) -> DataFrame:
     """Bounded age with a validity flag, checked SSN, null occupation placeholder."""
     df = keyed_snapshot_rows(raw, month)
     age = bounded_number(truncate(clean_number("Age")), 0, 120).try_cast("int")
@@ -71,10 +64,11 @@ def clean_attributes(raw: DataFrame, month=None) -> DataFrame:
         regex_keep("SSN", SSN_PATTERN).alias("SSN"),
         null_if_in("Occupation", [OCCUPATION_PLACEHOLDER]).alias("Occupation"),
         "snapshot_date",
+        *keep,
     )
 
 
-def clean_financials(raw: DataFrame, month=None) -> DataFrame:
+def clean_financials(raw: DataFrame, month=None, keep=()) -> DataFrame:
     """Strip junk, cap counts, parse loan-type lists and credit-history length."""
     df = keyed_snapshot_rows(raw, month)
     loans = parse_loan_list("Type_of_Loan")
@@ -115,10 +109,11 @@ def clean_financials(raw: DataFrame, month=None) -> DataFrame:
         null_if_in("Payment_Behaviour", [PAYMENT_BEHAVIOUR_JUNK]).alias("Payment_Behaviour"),
         balance.alias("Monthly_Balance"),
         "snapshot_date",
+        *keep,
     )
 
 
-def clean_clickstream(raw: DataFrame, month=None) -> DataFrame:
+def clean_clickstream(raw: DataFrame, month=None, keep=()) -> DataFrame:
     """Keyed rows with the twenty activity measures as doubles."""
     df = keyed_snapshot_rows(raw, month)
     return df.select(
@@ -126,10 +121,11 @@ def clean_clickstream(raw: DataFrame, month=None) -> DataFrame:
         "snapshot_date",
         *[F.col(m).cast("double").alias(m) for m in ACTIVITY_MEASURES],
         "extract_ts",
+        *keep,
     )
 
 
-def clean_ledger(raw: DataFrame, month=None) -> DataFrame:
+def clean_ledger(raw: DataFrame, month=None, keep=()) -> DataFrame:
     """Typed ledger with months on book, overdue flag and month-floored dates."""
     df = keyed_snapshot_rows(raw, month)
     start = parse_date("loan_start_date")
@@ -150,6 +146,7 @@ def clean_ledger(raw: DataFrame, month=None) -> DataFrame:
         threshold_flag(F.col("overdue_amt"), 0.0).alias("dpd_flag"),
         month_floor(start).alias("loan_start_month"),
         month_floor("snapshot_date").alias("snapshot_month"),
+        *keep,
     )
 
 
@@ -159,3 +156,30 @@ SILVER_CLEANERS = {
     "feature_clickstream": clean_clickstream,
     "lms_loan_daily": clean_ledger,
 }
+
+
+def dropped_rows(raw: DataFrame) -> DataFrame:
+    """The raw rows that every cleaner drops, as given, with all ``reasons``."""
+    reasons = F.array_compact(F.array(
+        F.when(F.col("Customer_ID").isNull(), "no Customer_ID"),
+        F.when(parse_date("snapshot_date").isNull(), "snapshot_date is no date")))
+    return raw.withColumn("reasons", reasons).where(F.size("reasons") > 0)
+
+
+def lost_values(raw: DataFrame, table_name: str) -> DataFrame:
+    """Per column that cleaning keeps: rows, and values that it turns into null.
+
+    The two columns that decide whether a row is kept are counted over all rows.
+    """
+    clean = SILVER_CLEANERS[table_name]
+    kept = clean(raw.withColumn("_raw", F.struct("*")), keep=("_raw",))
+    decisive = {"Customer_ID": F.col("Customer_ID").isNull(), "snapshot_date": parse_date("snapshot_date").isNull()}
+    others = [c for c in raw.columns if c in kept.columns and c not in decisive]
+    lost = {c: F.col(f"_raw.{c}").isNotNull() & F.col(c).isNull() for c in others}
+
+    def counted(rows: DataFrame, bad: dict[str, Column]) -> DataFrame:
+        counts = rows.agg(F.count("*").alias("n_rows"), *[F.count_if(cond).alias(c) for c, cond in bad.items()])
+        return counts.unpivot(["n_rows"], list(bad), "column", "n_bad")
+
+    return counted(raw, decisive).union(counted(kept, lost)).select(
+        F.lit(table_name).alias("table_name"), "column", "n_rows", "n_bad", F.try_divide("n_bad", "n_rows").alias("share"))

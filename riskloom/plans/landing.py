@@ -10,10 +10,10 @@ from pyspark.sql import types as T
 
 from riskloom.config import RAW_SOURCES
 from riskloom.functions.cleaning import parse_date
-from riskloom.operators import profile
+from riskloom.operators import profile, silver
 from riskloom.plans.inputs import raw, silver_table
 from riskloom.session import fresh_work_dir
-from riskloom.sources.sinks import read_by_month, write_by_month
+from riskloom.sources.sinks import read_by_month, write_by_month, write_table
 from riskloom.sources.tables import read_raw
 
 DEFAULT_LANDING_MONTH = "2024-01-01"
@@ -167,3 +167,30 @@ def unexpected_categories(spark: SparkSession, root: str) -> DataFrame:
     return (items.where(~F.col("value").isin(expected)).groupBy("value")
                  .agg(F.count("*").alias("n_rows")))
 
+
+def cleaning_audit(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Write the rows that cleaning drops to quarantine tables and count lost values per column."""
+    quarantine = quarantine or fresh_work_dir(spark, "quarantine")
+    counts = []
+    for name in RAW_SOURCES:
+        rows = raw(spark, root, name)
+        write_table(silver.dropped_rows(rows), f"{quarantine}/{name}")
+        counts.append(silver.lost_values(rows, name))
+    return profile.union_all(counts)
+
+
+def land_history(delivery: DataFrame, path: str) -> None:
+    """Replace everything landed under ``path`` with a full delivery, partitioned by snapshot date.
+
+    Months that the delivery lacks disappear. Rows whose date is unreadable are
+    landed without one.
+    """
+    dated = delivery.withColumn("snapshot_date", parse_date("snapshot_date"))
+    write_table(dated.hint("rebalance", "snapshot_date"), path, partition_col="snapshot_date")
+
+
+def landed_counts(spark: SparkSession, bronze_root: str, sources=RAW_SOURCES) -> DataFrame:
+    """Rows per landed source and snapshot date."""
+    return profile.union_all([
+        spark.read.parquet(f"{bronze_root}/{name}").groupBy("snapshot_date").agg(F.count("*").alias("row_count"))
+        .select(F.lit(name).alias("table_name"), F.col("snapshot_date").cast("date"), "row_count") for name in sources])

@@ -79,3 +79,13 @@ def overdue_capture(spark: SparkSession, root: str) -> DataFrame:
     agg = flags.agg(F.count_if("ever_overdue").alias("n_ever"), F.count_if("overdue_by_k").alias("n_by_4"))
     return agg.select(F.col("n_ever").cast("long"), F.col("n_by_4").cast("long"),
                       F.try_divide(F.col("n_by_4").cast("double"), F.col("n_ever")).alias("capture"))
+
+
+def prior_loan_history(spark: SparkSession, root: str) -> DataFrame:
+    """Repayment of each borrower's earlier loans as known on the day a new loan starts."""
+    return ledger.prior_history(silver_table(spark, root, "lms_loan_daily"))
+
+
+def roll_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly moves of loans between arrears states."""
+    return ledger.roll_rates(raw(spark, root, "lms_loan_daily"))

@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 from riskloom.config import (
     DEFAULT_AS_OF,
     DRIFT_NUMERIC,
+    FIRST_DEPLOYMENT,
     HISTORY_ORIGINATION_CUTOFF,
     IMPUTE_CATEGORICAL,
     IMPUTE_NUMERIC,
     IMPUTE_RULES,
     MODEL_PREFIX,
     ONE_HOT_COLUMNS,
+    SEARCH_DRAWS,
     TOP_FEATURES,
 )
 from riskloom.operators import drift, gold, ledger, metrics, preprocess, splits, training
-from riskloom.plans.inputs import feature_store, feature_store_plan, label_store, silver_table
+from riskloom.plans.inputs import feature_store, feature_store_plan, label_store, shift_month, silver_table, store_months
 from riskloom.session import fresh_work_dir
 from riskloom.sources.sinks import materialize, write_by_month, write_table
 
@@ -33,10 +35,11 @@ EVAL_METRICS = ("auc", "gini", "ks", "f1", "accuracy", "precision", "recall")
 # ------------------------------------------------------------------ windows and splits
 
 def _window(spark, root, as_of):
-    feats = feature_store(spark, root)
-    labels = label_store(spark, root)
-    win = splits.ordinal_split(splits.aligned_months(feats, labels, as_of))
-    return feats, labels, win
+    """Features and labels of the nine window months only, and the months with their splits."""
+    found = splits.ordinal_split(splits.aligned_months(*store_months(spark, root), as_of)).collect()
+    win = spark.createDataFrame(found, "feature_month date, label_month date, split string")
+    return (feature_store(spark, root, months=[r["feature_month"] for r in found]),
+            label_store(spark, root, months=[r["label_month"] for r in found]), win)
 
 
 def training_set(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -61,23 +64,15 @@ def _train_rows(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     return training_set(spark, root, as_of).where(F.col("split") == "train")
 
 
-def _month_lists(spark, root):
-    """Months of the feature and label stores, found without building either store."""
-    ledger = silver_table(spark, root, "lms_loan_daily").select(
-        "snapshot_date", "loan_start_date", "mob")
-    clicks = silver_table(spark, root, "feature_clickstream").select("snapshot_date")
-    return gold.feature_months(clicks, ledger), gold.label_months(ledger)
-
-
 def latest_aligned_months(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The nine latest feature months whose label month exists by the as-of date."""
-    feats, labels = _month_lists(spark, root)
+    feats, labels = store_months(spark, root)
     return splits.aligned_months(feats, labels, as_of)
 
 
 def ordinal_split(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Window months assigned six train, one val, one test, one oot."""
-    feats, labels = _month_lists(spark, root)
+    feats, labels = store_months(spark, root)
     return splits.ordinal_split(splits.aligned_months(feats, labels, as_of)).select("feature_month", "split")
 
 
@@ -225,23 +220,26 @@ def random_search(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) ->
     """Ten sampled combinations ranked by two-fold mean CV AUC (best refitted)."""
     ranked, _, _ = _search(spark, root, as_of)
     return spark.createDataFrame(
-        [(json.dumps(p, sort_keys=True), a, i + 1) for i, (p, a) in enumerate(ranked)],
+        [(json.dumps(p, sort_keys=True), auc, i + 1) for i, (p, auc) in enumerate(ranked)],
         "params string, mean_cv_auc double, rank int")
 
 
-def _search(spark, root, as_of, rows=None):
-    rows = rows if rows is not None else _fit_inputs(spark, root, as_of)
+def _search(spark, root, as_of):
+    return search(_fit_inputs(spark, root, as_of))
+
+
+def search(rows: DataFrame, draws: int = SEARCH_DRAWS):
+    """Search over the train rows. Returns (ranked parameters, best model, its preprocessing)."""
     train = materialize(splits.stratified_folds(rows.where(F.col("split") == "train")),
-                        f"{fresh_work_dir(spark, 'training')}/folds")
+                        f"{fresh_work_dir(rows.sparkSession, 'training')}/folds")
     prep = training.fit_preprocessing(train.drop("fold"))
-    ranked, model = training.random_search(train, prep)
+    ranked, model = training.random_search(train, prep, draws)
     return ranked, model, prep
 
 
-def fit_candidate(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF):
-    """Search, refit and score every split. Returns (rows scored, model, prep, ranked)."""
-    rows = _fit_inputs(spark, root, as_of)
-    ranked, model, prep = _search(spark, root, as_of, rows)
+def fit_candidate(rows: DataFrame, draws: int = SEARCH_DRAWS):
+    """Search and score every split of the training rows. Returns (rows scored, model, prep, ranked)."""
+    ranked, model, prep = search(rows, draws)
     scored = training.positive_probability(model.transform(rows)).select(
         "Customer_ID", "loan_start_date", "feature_month", "split", "label", "score")
     return scored, model, prep, ranked
@@ -255,7 +253,7 @@ def _split_metrics(scored: DataFrame) -> DataFrame:
 def evaluate_by_split(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
                       metric_names=EVAL_METRICS) -> DataFrame:
     """Requested metrics of the fitted candidate on each split (unknown names skipped)."""
-    scored, _, _, _ = fit_candidate(spark, root, as_of)
+    scored, _, _, _ = fit_candidate(_fit_inputs(spark, root, as_of))
     return evaluation_long(scored, metric_names)
 
 
@@ -282,19 +280,27 @@ def top_features(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, k:
                                  "rank int, feature string, gain double")
 
 
+CANDIDATE_SCHEMA = (
+    "model_version string, window_start date, window_end date, rows_train bigint, rows_val bigint, "
+    "rows_test bigint, rows_oot bigint, y_rate_train double, y_rate_val double, y_rate_test double, "
+    "y_rate_oot double, auc_train double, auc_val double, auc_test double, auc_oot double")
+
+
 def train_candidate(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
                     model_root: str | None = None) -> DataFrame:
     """Train a candidate, save the pipeline and a metadata row; return the summary row."""
-    rows = _fit_inputs(spark, root, as_of)
+    return candidate_from(_fit_inputs(spark, root, as_of), model_root or fresh_work_dir(spark, "models"))
+
+
+def candidate_from(rows: DataFrame, model_root: str, draws: int = SEARCH_DRAWS) -> DataFrame:
+    """Train and save a candidate on the given training rows; no rows give no candidate."""
+    spark = rows.sparkSession
     window = rows.agg(F.min("feature_month").alias("s"), F.max("feature_month").alias("e")).first()
-    schema = ("model_version string, window_start date, window_end date, rows_train bigint, rows_val bigint, "
-              "rows_test bigint, rows_oot bigint, y_rate_train double, y_rate_val double, y_rate_test double, "
-              "y_rate_oot double, auc_train double, auc_val double, auc_test double, auc_oot double")
     if window["e"] is None:
-        return spark.createDataFrame([], schema)
-    scored, model, prep, ranked = fit_candidate(spark, root, as_of)
+        return spark.createDataFrame([], CANDIDATE_SCHEMA)
+    scored, model, prep, ranked = fit_candidate(rows, draws)
+    scored = materialize(scored, f"{fresh_work_dir(spark, 'training')}/scored")
     version = MODEL_PREFIX + window["e"].isoformat()
-    model_root = model_root or fresh_work_dir(spark, "models")
     save_candidate(spark, model, prep, version, model_root, scored, ranked, rows)
     stats = {r["split"]: r for r in splits.split_stats(rows).collect()}
     aucs = {r["split"]: r["auc"] for r in metrics.auc_ks(scored, ["split"]).collect()}
@@ -303,7 +309,7 @@ def train_candidate(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
            *[int(stats[s]["n_rows"]) if s in stats else 0 for s in names],
            *[float(stats[s]["y_rate"]) if s in stats else None for s in names],
            *[aucs.get(s) for s in names])
-    return spark.createDataFrame([row], schema)
+    return spark.createDataFrame([row], CANDIDATE_SCHEMA)
 
 
 def save_candidate(spark, model: PipelineModel, prep, version: str, model_root: str,
@@ -364,29 +370,29 @@ def score_months(features: DataFrame, model: PipelineModel, meta: dict, deployed
     """Score new loans of every month on or after ``deployed_from`` with the saved pipeline."""
     cohort = features.where((F.col("loan_start_date") == F.col("snapshot_date"))
                             & (F.col("snapshot_date") >= F.to_date(F.lit(deployed_from))))
-    schema = meta["feature_schema"]
-    present = set(cohort.columns)
-    aligned = cohort.select("Customer_ID", "loan_start_date", "snapshot_date",
-                            *[F.col(c) if c in present else F.lit(None).cast(t).alias(c)
-                              for c, t in schema.items() if c not in STORE_META])
+    aligned = training.align_to_training(cohort, meta["feature_schema"], STORE_META)
     scored = training.positive_probability(model.transform(aligned))
     return scored.select("Customer_ID", "loan_start_date", F.col("score").alias("prediction_score"),
                          F.lit(meta["model_version"]).alias("model_version"), "snapshot_date")
 
 
-def batch_score(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Train and save a candidate, then score every later month's new loans with it.
+def batch_score(spark: SparkSession, root: str, deployed_from: str = FIRST_DEPLOYMENT,
+                model_dir: str | None = None) -> DataFrame:
+    """Score the new loans of every month from the deployment on with the deployed model.
 
+    ``model_dir`` is the folder of a saved candidate. Without it, the candidate
+    that the month before the deployment trains is saved and deployed.
     Predictions are written per month (replacing only the scored months) and
     read back.
     """
-    model_root = fresh_work_dir(spark, "models")
-    summary = train_candidate(spark, root, as_of, model_root).first()
-    if summary is None:
-        raise FileNotFoundError("no deployed model: too few aligned training months")
-    model, meta = load_deployed(spark, f"{model_root}/{summary['model_version']}")
-    first = (summary["window_end"] + datetime.timedelta(days=32)).replace(day=1).isoformat()
-    preds = score_months(feature_store(spark, root), model, meta, first)
+    if model_dir is None:
+        model_root = fresh_work_dir(spark, "models")
+        trained = train_candidate(spark, root, shift_month(deployed_from, -1), model_root).first()
+        if trained is None:
+            raise FileNotFoundError("no deployed model: too few aligned training months")
+        model_dir = f"{model_root}/{trained['model_version']}"
+    model, meta = load_deployed(spark, model_dir)
+    preds = score_months(feature_store(spark, root, since=deployed_from), model, meta, deployed_from)
     out = f"{fresh_work_dir(spark, 'predictions')}/predictions"
     write_by_month(preds, out)
     return spark.read.schema(preds.schema).parquet(out).select(*preds.columns)

@@ -13,8 +13,9 @@ from riskloom.config import (
     OUTCOME_LAG_MONTHS,
 )
 from riskloom.functions.cleaning import parse_date
-from riskloom.operators import drift, metrics
-from riskloom.plans.inputs import feature_store, raw, silver_table
+from riskloom.operators import drift, governance, metrics
+from riskloom.plans.inputs import feature_store, raw, silver_table, store_months
+from riskloom.session import fresh_work_dir
 
 GROUP = ["model_version", "snapshot_date"]
 CHAMPION = "credit_model_2024-05-01"
@@ -22,13 +23,14 @@ CHALLENGER = "credit_model_2024-04-01"
 BASELINE_WINDOW = ("2023-05-01", "2023-10-01")
 
 
-def _outcomes(spark: SparkSession, root: str) -> DataFrame:
+def _outcomes(spark: SparkSession, root: str, scores: str = "score_log") -> DataFrame:
     ledger = raw(spark, root, "lms_loan_daily").select("loan_id", "installment_num", "overdue_amt")
-    return metrics.scored_outcomes(raw(spark, root, "score_log"), ledger, OUTCOME_LAG_MONTHS)
+    return metrics.scored_outcomes(raw(spark, root, scores), ledger, OUTCOME_LAG_MONTHS)
 
 
-def _scored(spark: SparkSession, root: str) -> DataFrame:
-    return _outcomes(spark, root).select("model_version", F.col("prediction_snapshot").alias("snapshot_date"),
+def scored_rows(spark: SparkSession, root: str, scores: str = "score_log") -> DataFrame:
+    """Stored scores of the table ``scores`` with known outcomes, per version and month."""
+    return _outcomes(spark, root, scores).select("model_version", F.col("prediction_snapshot").alias("snapshot_date"),
                                          "loan_id", F.col("prediction_score").alias("score"), "label")
 
 
@@ -39,28 +41,28 @@ def prediction_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, root: str) -> DataFrame:
     """Exact ROC AUC of each model version, pooled over its months."""
-    return metrics.auc_ks(_scored(spark, root), ["model_version"]).select(
+    return metrics.auc_ks(scored_rows(spark, root), ["model_version"]).select(
         "model_version", "n_positive", "n_negative", "auc")
 
 
 def gini(spark: SparkSession, root: str) -> DataFrame:
     """Gini (2 AUC - 1) per model version and month."""
-    return metrics.auc_ks(_scored(spark, root), GROUP).select(*GROUP, "gini")
+    return metrics.auc_ks(scored_rows(spark, root), GROUP).select(*GROUP, "gini")
 
 
 def ks_statistic(spark: SparkSession, root: str) -> DataFrame:
     """Two-sample KS statistic per model version and month."""
-    return metrics.auc_ks(_scored(spark, root), GROUP).select(*GROUP, "ks")
+    return metrics.auc_ks(scored_rows(spark, root), GROUP).select(*GROUP, "ks")
 
 
 def confusion_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Confusion counts and rates at the 0.5 cut-off per model version and month."""
-    return metrics.confusion(_scored(spark, root), GROUP)
+    return metrics.confusion(scored_rows(spark, root), GROUP)
 
 
 def score_performance_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Discrimination and confusion metrics per model version and month."""
-    return metrics.performance(_scored(spark, root), GROUP)
+    return metrics.performance(scored_rows(spark, root), GROUP)
 
 
 def threshold_breaches(spark: SparkSession, root: str) -> DataFrame:
@@ -92,7 +94,7 @@ def monitoring_reports(scored: DataFrame, version: str | None = None, floors: di
 
 def monitoring_report(spark: SparkSession, root: str, version: str | None = None) -> DataFrame:
     """Monthly monitoring report rows (every version unless one is given)."""
-    return monitoring_reports(_scored(spark, root), version)
+    return monitoring_reports(scored_rows(spark, root), version)
 
 
 def latest_report(spark: SparkSession, root: str) -> DataFrame:
@@ -110,7 +112,7 @@ def champion_challenger(spark: SparkSession, root: str, a: str = CHAMPION, b: st
     only loans scored by both versions are unfolded back into scored rows. A
     month without known outcomes has no loans yet and null AUCs.
     """
-    scored = _scored(spark, root).where(F.col("model_version").isin(a, b))
+    scored = scored_rows(spark, root).where(F.col("model_version").isin(a, b))
     paired = (scored.groupBy("snapshot_date", "loan_id")
                     .agg(F.max(F.when(F.col("model_version") == a, F.col("score"))).alias("_sa"),
                          F.max(F.when(F.col("model_version") == b, F.col("score"))).alias("_sb"),
@@ -134,6 +136,11 @@ def champion_challenger(spark: SparkSession, root: str, a: str = CHAMPION, b: st
         "snapshot_date", F.coalesce("n_loans", F.lit(0)).cast("long").alias("n_loans"), "auc_a", "auc_b", diff.alias("diff"), better.alias("better"))
 
 
+def score_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted against observed default rates by score band of each model version."""
+    return metrics.calibration(scored_rows(spark, root))
+
+
 def _version_baselines(scores: DataFrame) -> DataFrame:
     return scores.groupBy("model_version").agg(F.min("snapshot_date").alias("ref_snapshot"))
 
@@ -189,8 +196,8 @@ def csi_score_bands(spark: SparkSession, root: str, version: str | None = None)
 
 # ---------------------------------------------------------------- feature drift
 
-def _drift_long(spark: SparkSession, root: str, variables, value_type: str = "double") -> DataFrame:
-    store = feature_store(spark, root, variables).select("snapshot_date", *variables)
+def _drift_long(spark: SparkSession, root: str, variables, baseline: str, value_type: str = "double") -> DataFrame:
+    store = feature_store(spark, root, variables, since=baseline).select("snapshot_date", *variables)
     return drift.to_long(store, variables, value_type=value_type)
 
 
@@ -207,23 +214,23 @@ def quantile_bins(spark: SparkSession, root: str, measure: str = "fe_8", baselin
 
 def psi_numeric(spark: SparkSession, root: str, baseline: str = DRIFT_BASELINE) -> DataFrame:
     """PSI of the numeric monitoring features of each month's new loans."""
-    return drift.psi_numeric(_drift_long(spark, root, DRIFT_NUMERIC), baseline)
+    return drift.psi_numeric(_drift_long(spark, root, DRIFT_NUMERIC, baseline), baseline)
 
 
 def psi_numeric_approx(spark: SparkSession, root: str, baseline: str = DRIFT_BASELINE) -> DataFrame:
     """PSI with approximate baseline deciles (reported with the edges used)."""
-    return drift.psi_numeric(_drift_long(spark, root, DRIFT_NUMERIC), baseline, approx=True,
+    return drift.psi_numeric(_drift_long(spark, root, DRIFT_NUMERIC, baseline), baseline, approx=True,
                              with_edges=True).select("variable", "curr_snapshot", "ref_snapshot", "edges", "psi")
 
 
 def psi_categorical(spark: SparkSession, root: str, baseline: str = DRIFT_BASELINE) -> DataFrame:
     """PSI of the categorical monitoring features of each month's new loans."""
-    return drift.psi_categorical(_drift_long(spark, root, DRIFT_CATEGORICAL, "string"), baseline)
+    return drift.psi_categorical(_drift_long(spark, root, DRIFT_CATEGORICAL, baseline, "string"), baseline)
 
 
 def mean_shift(spark: SparkSession, root: str, baseline: str = DRIFT_BASELINE) -> DataFrame:
     """Standardized mean shift (the reports' CSI) of each numeric monitoring feature."""
-    return drift.mean_shift(_drift_long(spark, root, DRIFT_NUMERIC), baseline)
+    return drift.mean_shift(_drift_long(spark, root, DRIFT_NUMERIC, baseline), baseline)
 
 
 def drift_tier(spark: SparkSession, root: str, baseline: str = DRIFT_BASELINE) -> DataFrame:
@@ -234,7 +241,7 @@ def drift_tier(spark: SparkSession, root: str, baseline: str = DRIFT_BASELINE) -
 
 def stability_report(spark: SparkSession, root: str, baseline: str = DRIFT_BASELINE) -> DataFrame:
     """PSI, CSI and tiers per monitored variable and month."""
-    store = feature_store(spark, root, [*DRIFT_NUMERIC, *DRIFT_CATEGORICAL]).select(
+    store = feature_store(spark, root, [*DRIFT_NUMERIC, *DRIFT_CATEGORICAL], since=baseline).select(
         "snapshot_date", *DRIFT_NUMERIC, *DRIFT_CATEGORICAL)
     num_long = drift.to_long(store, DRIFT_NUMERIC)
     cat_long = drift.to_long(store, DRIFT_CATEGORICAL, value_type="string")
@@ -256,12 +263,11 @@ def distribution_compare(spark: SparkSession, root: str, baseline: str = DRIFT_B
 
     The current month defaults to the latest feature-store month.
     """
-    store = feature_store(spark, root, [*DRIFT_NUMERIC, *DRIFT_CATEGORICAL]).select(
-        "snapshot_date", *DRIFT_NUMERIC, *DRIFT_CATEGORICAL)
-    base_month = F.to_date(F.lit(baseline))
     if current is None:
-        latest = store.agg(F.max("snapshot_date")).first()[0]
+        latest = store_months(spark, root)[0].agg(F.max("snapshot_date")).first()[0]
         current = str(latest) if latest is not None else baseline
+    store = feature_store(spark, root, [*DRIFT_NUMERIC, *DRIFT_CATEGORICAL], {baseline, current})
+    base_month = F.to_date(F.lit(baseline))
     cur_month = F.to_date(F.lit(current))
     tagged = store.where((F.col("snapshot_date") == base_month) | (F.col("snapshot_date") == cur_month))
     side = F.when(F.col("snapshot_date") == base_month, "baseline").otherwise("current")
@@ -283,36 +289,51 @@ def distribution_compare(spark: SparkSession, root: str, baseline: str = DRIFT_B
 def baseline_deciles(spark: SparkSession, root: str, start: str = BASELINE_WINDOW[0],
                      end: str = BASELINE_WINDOW[1]) -> DataFrame:
     """Nine interpolated deciles of each numeric monitoring feature over a month range."""
-    store = feature_store(spark, root, DRIFT_NUMERIC).where(
-        F.col("snapshot_date").between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
+    store = feature_store(spark, root, DRIFT_NUMERIC, since=start).where(F.col("snapshot_date") <= F.to_date(F.lit(end)))
     long = drift.to_long(store.select("snapshot_date", *DRIFT_NUMERIC), DRIFT_NUMERIC)
     edges = drift.decile_edges(long, ["variable"])
     names = spark.createDataFrame([(v,) for v in DRIFT_NUMERIC], "variable string")
     return names.join(edges, "variable", "left").select("variable", F.col("edges").alias("quantiles"))
 
 
-def monitoring_documents(reports: DataFrame, stability: DataFrame) -> DataFrame:
-    """Report rows with that month's drift rows attached as a sorted array of structs.
-
-    The drift rows of the report's label month (when the outcomes became
-    known) are nested under ``psi_summary``; one report per run month.
+def deployed_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Feature drift of each month against the last training month of the models that scored it."""
+    documents = governance.parse_documents(raw(spark, root, "model_metadata"))
+    windows = governance.registry_rows(documents, None).select("model_version", F.col("window_end").alias("ref_snapshot"))
+    scored = raw(spark, root, "score_log").select(
+        "model_version", parse_date("snapshot_date").alias("curr_snapshot")).distinct()
+    # One row per version and month: small enough to decide on the driver which months are needed.
+    used = scored.join(windows.where("ref_snapshot is not null"), "model_version").where("curr_snapshot is not null").collect()
+    used_rows = spark.createDataFrame(used, "model_version string, curr_snapshot date, ref_snapshot date")
+    months = sorted({m for r in used for m in (r["curr_snapshot"], r["ref_snapshot"])})
+    store = feature_store(spark, root, [*DRIFT_NUMERIC, *DRIFT_CATEGORICAL], months)
+    found = drift.compare_months(store, DRIFT_NUMERIC, DRIFT_CATEGORICAL,
+                                 used_rows.select("curr_snapshot", "ref_snapshot").distinct())
+    return used_rows.join(found, ["curr_snapshot", "ref_snapshot"]).select(
+        "model_version", "curr_snapshot", "variable", "type", "ref_snapshot", "psi", "csi",
+        drift.drift_tier("psi").alias("psi_category"), drift.drift_tier("csi").alias("csi_category"))
+
+
+def monitoring_documents(reports: DataFrame, drift_rows: DataFrame) -> DataFrame:
+    """Report rows with the drift of their own prediction month as a sorted array of structs.
+
+    Drift is that of the features which the version scored, against its own
+    training window. A report without drift rows keeps a null ``psi_summary``.
     """
-    drift_rows = stability.groupBy(F.col("curr_snapshot").alias("label_snapshot")).agg(
+    summary = drift_rows.groupBy("model_version", F.col("curr_snapshot").alias("prediction_snapshot")).agg(
         F.sort_array(F.collect_list(F.struct("variable", "type", "ref_snapshot", "psi", "csi",
                                              "psi_category", "csi_category"))).alias("psi_summary"))
-    return reports.join(drift_rows, "label_snapshot", "left")
+    return reports.join(summary, ["model_version", "prediction_snapshot"], "left")
 
 
 def monitoring_document_job(spark: SparkSession, root: str) -> DataFrame:
     """Every version's reports with drift rows attached, written as JSON per month and read back."""
-    from riskloom.session import fresh_work_dir
     return write_monitoring_reports(spark, root, f"{fresh_work_dir(spark, 'reports')}/reports")
 
 
-def write_monitoring_reports(spark: SparkSession, root: str, out_dir: str, version: str | None = None,
-                             baseline: str = DRIFT_BASELINE) -> DataFrame:
-    """Write one JSON report per run (label) month, replacing only those months; return them."""
-    docs = monitoring_documents(monitoring_report(spark, root, version), stability_report(spark, root, baseline))
+def write_monitoring_reports(spark: SparkSession, root: str, out_dir: str, version: str | None = None) -> DataFrame:
+    """Write one JSON report per version and run (label) month, replacing only those months; return them."""
+    docs = monitoring_documents(monitoring_report(spark, root, version), deployed_drift(spark, root))
     (docs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("label_snapshot").json(out_dir))
     return spark.read.schema(docs.schema).json(out_dir)

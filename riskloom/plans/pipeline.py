@@ -7,41 +7,28 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.config import RAW_SOURCES
+from riskloom.config import FIRST_DEPLOYMENT, LABEL_MOB, RAW_SOURCES, TRAINING_MONTHS
 from riskloom.functions.cleaning import parse_date
 from riskloom.operators import gold, governance, silver
 from riskloom.plans import governance as governance_jobs
-from riskloom.plans import modeling, monitoring
-from riskloom.plans.inputs import raw
+from riskloom.plans import monitoring
+from riskloom.plans.inputs import raw, shift_month
+from riskloom.plans.lifecycle import ModelLifecycle, month_range
 from riskloom.session import fresh_work_dir, path_exists
 from riskloom.sources.sinks import read_by_month, write_by_month
 from riskloom.sources.tables import read_raw
+from riskloom.sources.versions import VersionedTable
 
 DEFAULT_RUN_DATE = "2024-12-01"
 
 
-def month_range(first: str, last: str) -> list[str]:
-    a, b = datetime.date.fromisoformat(first), datetime.date.fromisoformat(last)
-    out, y, m = [], a.year, a.month
-    while (y, m) <= (b.year, b.month):
-        out.append(datetime.date(y, m, 1).isoformat())
-        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
-    return out
-
-
-def shift_month(month: str, k: int) -> str:
-    d = datetime.date.fromisoformat(month)
-    idx = d.year * 12 + d.month - 1 + k
-    return datetime.date(idx // 12, idx % 12 + 1, 1).isoformat()
-
-
 def build_layers(spark: SparkSession, raw_root: str, out_root: str, first: str, last: str,
                  lookback: int = gold.LOOKBACK_MONTHS) -> DataFrame:
     """Land, clean and build gold for every month of [first, last] in one run.
 
-    Each layer is one plan over all months of the range, written with
-    dynamic partition overwrite, so only months of the range are replaced
-    and a rerun is idempotent. The activity lookback of the first months is
+    Each layer is one plan over all months of the range. Only months of the
+    range are replaced, with nothing where the sources no longer have rows, so
+    that a rerun equals a fresh build. The activity lookback of the first months is
     cleaned from the raw rows in the same plan (and not written), so each
     month's features depend only on raw data of that month and the three
     before it, whatever was run earlier. Months without three prior months
@@ -51,23 +38,23 @@ def build_layers(spark: SparkSession, raw_root: str, out_root: str, first: str,
     for name in RAW_SOURCES:
         landed = (read_raw(spark, raw_root, name).where(F.col("snapshot_date").isin(months))
                   .withColumn("snapshot_date", parse_date("snapshot_date")))
-        write_by_month(landed, f"{out_root}/bronze/{name}")
+        write_by_month(landed, f"{out_root}/bronze/{name}", months=months)
     cleaned = {}
     for name in RAW_SOURCES:
         bronze = spark.read.parquet(f"{out_root}/bronze/{name}").where(
             F.col("snapshot_date").isin([datetime.date.fromisoformat(m) for m in months]))
         bronze = bronze.withColumn("snapshot_date", F.date_format("snapshot_date", "yyyy-MM-dd"))
         df = silver.SILVER_CLEANERS[name](bronze)
-        write_by_month(df, f"{out_root}/silver/{name}")
+        write_by_month(df, f"{out_root}/silver/{name}", months=months)
         cleaned[name] = read_by_month(spark, f"{out_root}/silver/{name}", like=df).where(
             F.col("snapshot_date").between(F.to_date(F.lit(first)), F.to_date(F.lit(last))))
     history = month_range(shift_month(first, -lookback), last)
     clicks = silver.clean_clickstream(raw(spark, raw_root, "feature_clickstream"), history)
     features = gold.feature_store(cleaned["features_attributes"], cleaned["features_financials"], clicks,
                                   cleaned["lms_loan_daily"])
-    write_by_month(features, f"{out_root}/gold/feature_store")
+    write_by_month(features, f"{out_root}/gold/feature_store", months=months)
     labels = gold.label_store(cleaned["lms_loan_daily"])
-    write_by_month(labels, f"{out_root}/gold/label_store")
+    write_by_month(labels, f"{out_root}/gold/label_store", months=months)
     spine = spark.createDataFrame([(datetime.date.fromisoformat(m),) for m in months], "snapshot_date date")
     frange = F.col("snapshot_date").between(F.to_date(F.lit(first)), F.to_date(F.lit(last)))
     fcount = _count_months(spark, f"{out_root}/gold/feature_store", frange, "feature_rows")
@@ -104,38 +91,35 @@ def monthly_backfill(spark: SparkSession, root: str, first: str | None = None, l
     return build_layers(spark, root, fresh_work_dir(spark, "layers"), first, last)
 
 
-def monthly_cycle(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+def monthly_cycle(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE,
+                  state_dir: str | None = None) -> DataFrame:
     """One scheduled run: layers, promotion, training, registry, scoring and monitoring.
 
-    Returns one row per step with the number of rows it produced.
+    ``state_dir`` holds the layers and models that earlier runs left. Without it
+    the history that a run needs is built first, and the month before is run to
+    have a candidate to deploy. Returns one row per step with the rows it produced.
     """
-    work = fresh_work_dir(spark, "cycle")
-    steps = []
-    layers = build_layers(spark, root, work, run_date, run_date)
-    row = layers.first()
-    steps.append(("layers", int(row["feature_rows"]) + int(row["label_rows"]) if row else 0))
-    decision = governance_jobs.promotion_decision(spark, root).where(
-        F.col("run_month") == F.to_date(F.lit(run_date)))
-    steps.append(("promote", decision.count()))
-    summary = modeling.train_candidate(spark, root, run_date, f"{work}/models")
-    trained = summary.first()
-    steps.append(("train", 1 if trained else 0))
-    docs = governance.parse_documents(raw(spark, root, "model_metadata"))
-    if trained:
-        meta = spark.read.parquet(f"{work}/models/{trained['model_version']}/metadata")
-        docs = docs.unionByName(governance.parse_documents(meta))
-    registry = governance.registry_rows(docs, trained["model_version"] if trained else None)
-    steps.append(("register", registry.count()))
-    if trained:
-        model, meta_doc = modeling.load_deployed(spark, f"{work}/models/{trained['model_version']}")
-        store = spark.read.parquet(f"{work}/gold/feature_store")
-        preds = modeling.score_months(store, model, meta_doc, run_date)
-        write_by_month(preds, f"{work}/predictions")
-        steps.append(("score", spark.read.parquet(f"{work}/predictions").count()))
-    else:
-        steps.append(("score", 0))
+    work = state_dir or fresh_work_dir(spark, "cycle")
+    new = not path_exists(spark, f"{work}/gold/feature_store")
+    first = shift_month(run_date, -TRAINING_MONTHS - LABEL_MOB - 1) if new else run_date
+    layers = build_layers(spark, root, work, first, run_date).where(F.col("snapshot_date") == F.to_date(F.lit(run_date)))
+    gold_tables = [spark.read.parquet(f"{work}/gold/{name}") for name in ("feature_store", "label_store")]
+    cycle = ModelLifecycle(spark, *gold_tables, f"{work}/models", min(run_date, FIRST_DEPLOYMENT))
+    if new:
+        cycle.run(shift_month(run_date, -1))
+    cycle.run(run_date)
+    done = cycle.runs().where(F.col("run_month") == F.to_date(F.lit(run_date))).first()
+    documents = raw(spark, root, "model_metadata")
+    if done["candidate_version"]:
+        documents = documents.unionByName(spark.read.parquet(f"{cycle.models}/{done['candidate_version']}/metadata"))
+    registry = VersionedTable(spark, f"{work}/registry")
+    entries = governance.registry_rows(governance.parse_documents(documents), None)
+    governance_jobs.update_registry(registry, entries, done["deployed_version"])
     reports = monitoring.write_monitoring_reports(spark, root, f"{work}/reports").where(
         F.col("label_snapshot") == F.to_date(F.lit(run_date)))
-    steps.append(("monitor", reports.count()))
-    return spark.createDataFrame([(run_date, s, n) for s, n in steps], "run_date string, step string, rows long") \
-        .withColumn("run_date", F.to_date("run_date"))
+    row = layers.first()
+    steps = [("layers", row["feature_rows"] + row["label_rows"]), ("promote", int(done["deployed_version"] is not None)),
+             ("train", int(done["candidate_version"] is not None)), ("register", registry.read().count()),
+             ("score", done["n_scored"]), ("monitor", reports.count())]
+    return spark.createDataFrame([(datetime.date.fromisoformat(run_date), *step) for step in steps],
+                                 "run_date date, step string, rows long")

@@ -82,6 +82,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names of what a folder holds; none if it does not exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return sorted(entry.getPath().getName() for entry in store.listStatus(folder)) if store.exists(folder) else []
+
+
 def cut_lineage(df):
     """Reliable checkpoint of ``df`` into the shared checkpoint folder (eager).
 

@@ -3,26 +3,37 @@
 Tables are partitioned by month. Writes use dynamic partition overwrite, so
 a job replaces exactly the months it produced and leaves every other month
 as it was; rerunning a month is idempotent. A month with no rows writes
-nothing and keeps any earlier landing of it.
+nothing and keeps any earlier landing of it, unless the job says that it made it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.session import file_names
 
-def write_by_month(df: DataFrame, path: str, partition_col: str = "snapshot_date") -> None:
+
+def write_by_month(df: DataFrame, path: str, partition_col: str = "snapshot_date", months=()) -> None:
     """Replace the months present in ``df`` under ``path``, leaving other months.
 
+    Those of ``months`` that ``df`` lacks are replaced with nothing.
+
     The rows are rebalanced by month first: adaptive execution then writes
     few, evenly sized files per month, splitting a very large month over
     several tasks instead of one.
     """
+    spark = df.sparkSession
+    folders = [f"{path}/{partition_col}={month}" for month in months]
+    before = {folder: names for folder in folders if (names := file_names(spark, folder))}
     (df.hint("rebalance", partition_col)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_col)
        .parquet(path))
+    for folder, names in before.items():
+        if file_names(spark, folder) == names:
+            # Still the old files: the new rows have none of this month.
+            spark.createDataFrame([], df.drop(partition_col).schema).write.mode("overwrite").parquet(folder)
 
 
 def read_by_month(spark: SparkSession, path: str, like: DataFrame | None = None,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from riskloom.config import ACTIVITY_MEASURES
+from riskloom.functions.cleaning import parse_date
 
 _S, _I, _D, _TS = T.StringType(), T.IntegerType(), T.DoubleType(), T.TimestampType()
 
@@ -81,6 +82,17 @@ def read_raw(spark: SparkSession, root: str, name: str, declared: bool = True) -
     return df.select(*casts, *extras)
 
 
+def read_exports(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read all Parquet exports of a raw source below ``path`` as one table.
+
+    Columns are matched by name, whatever their order. Those that an export
+    lacks are null in its rows, and undeclared ones are left out. As the schema
+    is declared, no file has to be opened to find it.
+    """
+    exports = spark.read.schema(RAW_SCHEMAS[name]).option("recursiveFileLookup", True).parquet(path)
+    return exports.withColumn("snapshot_date", parse_date("snapshot_date"))
+
+
 def read_csv(spark: SparkSession, path: str, name: str, null_value: str = "") -> DataFrame:
     """Read a raw source exported as CSV with a header, typed by its declared schema.
 

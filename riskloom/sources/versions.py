@@ -9,11 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def _entries(spark: SparkSession, path: str) -> list[str]:
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    return [entry.getPath().getName() for entry in store.listStatus(folder)] if store.exists(folder) else []
+from riskloom.session import file_names
 
 
 class VersionedTable:
@@ -25,12 +21,12 @@ class VersionedTable:
 
     def versions(self) -> list[int]:
         """Numbers of the complete versions, oldest first."""
-        numbers = sorted(int(name) for name in _entries(self.spark, self.path) if name.isdigit())
-        return [n for n in numbers if "_SUCCESS" in _entries(self.spark, f"{self.path}/{n}")]
+        numbers = sorted(int(name) for name in file_names(self.spark, self.path) if name.isdigit())
+        return [n for n in numbers if "_SUCCESS" in file_names(self.spark, f"{self.path}/{n}")]
 
     def next_version(self) -> int:
         """A number that no write has used, not even a failed one."""
-        return max((int(name) for name in _entries(self.spark, self.path) if name.isdigit()), default=0) + 1
+        return max((int(name) for name in file_names(self.spark, self.path) if name.isdigit()), default=0) + 1
 
     def write(self, table: DataFrame, version: int | None = None) -> int:
         """Make ``table`` the newest version. It may be derived from earlier ones."""

@@ -60,9 +60,9 @@ def test_model_inputs_follow_recorded_order(spark, sf001):
 
 
 def test_month_lists_match_the_stores(spark, sf001):
-    from riskloom.plans.inputs import feature_store, label_store
-    feats, labels = modeling._month_lists(spark, sf001)
-    store_months = feature_store(spark, sf001).select("snapshot_date").distinct()
+    from riskloom.plans.inputs import feature_store, label_store, store_months
+    feats, labels = store_months(spark, sf001)
+    feature_store_months = feature_store(spark, sf001).select("snapshot_date").distinct()
     label_store_months = label_store(spark, sf001).select("snapshot_date").distinct()
-    assert sorted(feats.collect()) == sorted(store_months.collect())
+    assert sorted(feats.collect()) == sorted(feature_store_months.collect())
     assert sorted(labels.collect()) == sorted(label_store_months.collect())

@@ -8,7 +8,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from riskloom.operators import governance
+from riskloom.plans import governance as governance_jobs
 from riskloom.plans import landing
+from riskloom.sources.versions import VersionedTable
 
 
 def test_landing_a_month_twice_is_idempotent_and_leaves_other_months(spark, sf0001):
@@ -75,10 +77,37 @@ def test_promotion_replay_deploys_then_swaps_only_after_a_breach(spark):
     reports = spark.createDataFrame(
         [("m_a", d(2024, 3, 1), d(2024, 7, 1), False), ("m_a", d(2024, 4, 1), d(2024, 8, 1), True)],
         "model_version string, prediction_snapshot date, label_snapshot date, breach_flag boolean")
-    out = governance.promotion_replay(best, reports, "2024-06-01", "family").orderBy("run_month").collect()
+    out = governance.promotion_replay(best, reports, "2024-06-01").orderBy("run_month").collect()
     got = [(r["run_month"].month, r["deployed_version"], r["action"]) for r in out]
     assert got == [(5, None, "none"), (6, "m_a", "deploy"), (7, "m_a", "keep"), (8, "m_a", "keep"),
                    (9, "m_c", "promote")]
     assert out[-1]["trigger_month"] == d(2024, 4, 1)
-    events = governance.promotion_events(governance.promotion_replay(best, reports, "2024-06-01", "family"))
+    events = governance.promotion_events(governance.promotion_replay(best, reports, "2024-06-01"))
     assert sorted(r["promoted_model"] for r in events.collect()) == ["m_a", "m_c"]
+
+
+def test_registry_history_grows_and_marks_one_deployment(spark, sf001):
+    history = governance_jobs.registry_history(spark, sf001).collect()
+    decisions = {r["run_month"]: r["deployed_version"] for r in governance_jobs.promotion_decision(spark, sf001).collect()}
+    docs = governance_jobs.registry_upsert(spark, sf001).collect()
+    by_month = {}
+    for r in history:
+        by_month.setdefault(r["run_month"], {})[r["model_version"]] = r
+    for month, version in decisions.items():
+        known = {r["model_version"]: r for r in docs if r["snapshot_date"] <= month}
+        assert set(by_month.get(month, {})) == set(known)
+        for name, row in by_month.get(month, {}).items():
+            assert row["currently_deployed"] == (name == version)
+            assert (row["oot_auc"], row["window_end"]) == (known[name]["oot_auc"], known[name]["window_end"])
+
+
+def test_registry_runs_continue_from_the_stored_state(spark):
+    path = tempfile.mkdtemp(prefix="registry-") + "/registry"
+    table = VersionedTable(spark, path)
+    entries = spark.createDataFrame([("a", 0.5), ("b", 0.6)], "model_version string, oot_auc double")
+    governance_jobs.update_registry(table, entries, "a")
+    # The candidate "a" has vanished; its entry stays, but is no longer deployed.
+    governance_jobs.update_registry(table, entries.where("model_version = 'b'").withColumn("oot_auc", F.lit(0.9)), "b")
+    assert sorted(map(tuple, table.read().collect())) == [("a", 0.5, False), ("b", 0.9, True)]
+    governance_jobs.update_registry(table, entries.limit(0), "b")
+    assert sorted(map(tuple, table.read().collect())) == [("a", 0.5, False), ("b", 0.9, True)]

@@ -51,8 +51,9 @@ def test_missing_scoring_columns_are_filled_as_at_training(spark):
     df = spark.createDataFrame(_rows(200), SCHEMA)
     prep = training.fit_preprocessing(df)
     model = training.build_pipeline(prep, training.gbt({"n_estimators": 5})).fit(df)
-    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    aligned = training.align_to_training(df.drop("Age", "Monthly_Balance"), prep, types)
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields if f.name in prep.feature_columns}
+    aligned = training.align_to_training(df.drop("Age", "Monthly_Balance").withColumn("extra", F.lit(1)), types)
+    assert "extra" not in aligned.columns
     scored = training.positive_probability(model.transform(aligned))
     assert scored.where(F.col("score").isNull()).count() == 0
 
