@@ -52,7 +52,7 @@ def test_a_breach_replaces_the_model_and_a_stopped_history_goes_on(spark, short_
 
     for month in month_range("2024-01-01", "2024-05-01"):
         cycle().run(month)
-    # The next run breaks off after training; the one that follows trains that month only.
+    # The next run breaks off after training. Its candidate is saved, so only the four later months train.
     broken = cycle()
     monkeypatch.setattr(broken, "score", lambda *_: 1 / 0)
     with pytest.raises(ZeroDivisionError):
@@ -62,7 +62,7 @@ def test_a_breach_replaces_the_model_and_a_stopped_history_goes_on(spark, short_
     monkeypatch.setattr(modeling, "candidate_from", lambda rows, *rest: trained.append(1) or fit(rows, *rest))
     for month in month_range("2024-01-01", "2024-10-01"):
         cycle().run(month)
-    assert len(trained) == 5
+    assert len(trained) == 4
     runs = sorted(cycle().runs().collect())
     assert [r["run_month"].month for r in runs] == list(range(1, 11))
     assert [r["candidate_version"] for r in runs][:2] == ["credit_model_2023-09-01", "credit_model_2023-10-01"]
