@@ -1,9 +1,10 @@
 """All similar pairs within buckets of shingle sets.
 
-Comparing each member of a bucket with one leader settles most buckets cheaply.
-Where members of several clusters are left, every pair has to be compared. Their
-rows are dealt to blocks, and each task compares two blocks at once by a matrix
-product, so the pairs themselves never become rows.
+Comparing each member of a bucket with one leader settles most buckets cheaply
+and leaves one large cluster with a few members beside it. Only those that are
+not in the bucket's largest cluster have to be compared with everything else.
+Their rows are dealt to blocks, and each task compares a block of them with a
+block of the whole bucket by a matrix product, so the pairs never become rows.
 """
 
 from __future__ import annotations
@@ -20,37 +21,43 @@ BLOCK_BYTES = 2 << 20
 _COLUMNS = 4096
 
 
-def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
-    """Sizes of the intersections of all pairs of sets."""
-    sizes = np.array([len(s) for s in sets])
-    values = np.concatenate(sets)
-    order = np.argsort(values)
-    values, owner = values[order], np.repeat(np.arange(len(sets)), sizes)[order]
-    new = np.append(True, values[1:] != values[:-1])
-    # A value that only one set holds is in no intersection but that with itself.
-    several = ~(new & np.append(new[1:], True))
-    owner, column = owner[several], np.cumsum(new[several]) - 1
-    both = np.zeros((len(sets), len(sets)), np.int64)
-    for start in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
-        low, high = np.searchsorted(column, [start, start + _COLUMNS])
-        held = np.zeros((len(sets), int(column[high - 1]) - start + 1), np.float32)
-        held[owner[low:high], column[low:high] - start] = 1
-        both += (held @ held.T).astype(np.int64)
-    np.fill_diagonal(both, sizes)
+def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of each set on the left with each on the right."""
+    both = np.zeros((len(left), len(right)), np.int64)
+    sides = [(np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])) for sets in (left, right)]
+    # Values that only one side holds are in no intersection.
+    common = np.intersect1d(*[values for values, _ in sides])
+    for start in range(0, len(common), _COLUMNS):
+        part = common[start:start + _COLUMNS]
+        held = []
+        for (values, owner), sets in zip(sides, (left, right)):
+            place = np.minimum(np.searchsorted(part, values), len(part) - 1)
+            found = part[place] == values
+            held.append(np.zeros((len(sets), len(part)), np.float32))
+            held[-1][owner[found], place[found]] = 1
+        both += (held[0] @ held[1].T).astype(np.int64)
     return both
 
 
 def _links(percent: int):
     def links(cell: pa.Table) -> pa.Table:
-        both = shared_counts([np.frombuffer(s, np.uint64) for s in cell["shingles"].to_pylist()])
-        sizes = both.diagonal()
-        similar = both * 100 >= percent * (sizes[:, None] + sizes - both)
+        minor = cell["minor"].to_numpy(zero_copy_only=False)
         names, cluster = np.unique(cell["cluster"].to_numpy(), return_inverse=True)
-        # Each cluster takes the least label among those similar to a member, until nothing changes.
-        label, before = np.arange(len(names)), None
-        while before is None or (label != before).any():
-            before = label.copy()
-            np.minimum.at(label, cluster, np.where(similar, before[cluster], len(names)).min(axis=1))
+        left, right = np.flatnonzero(minor), np.flatnonzero(~minor)
+        label = np.arange(len(names))
+        if len(left) and len(right):
+            sets = [np.frombuffer(s, np.uint64) for s in cell["shingles"].to_pylist()]
+            sizes = np.array([len(s) for s in sets])
+            both = shared_counts([sets[i] for i in left], [sets[i] for i in right])
+            one, two = np.nonzero(both * 100 >= percent * (sizes[left][:, None] + sizes[right] - both))
+            one, two = cluster[left[one]], cluster[right[two]]
+            # Each cluster takes the least label among those linked with it, until nothing changes.
+            before = None
+            while before is None or (label != before).any():
+                before = label.copy()
+                least = np.minimum(before[one], before[two])
+                np.minimum.at(label, one, least)
+                np.minimum.at(label, two, least)
         merged = label != np.arange(len(names))
         return pa.table({"a": names[merged], "b": names[label[merged]]})
 
@@ -64,18 +71,27 @@ def cluster_links(buckets: DataFrame, sets: DataFrame, percent: int, scratch: Sc
     ``shingles`` of each id. The links join whatever a comparison of all pairs
     in each bucket would join.
     """
-    several = (buckets.groupBy("key").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high"))
-               .where("low < high").select("key"))
-    rows = scratch.save(buckets.join(several, "key", "left_semi"))
+    largest = (buckets.groupBy("key", "cluster").agg(F.count("*").alias("rows")).groupBy("key")
+               .agg(F.max_by("cluster", F.struct("rows", "cluster")).alias("main"), F.count("*").alias("clusters"))
+               .where("clusters > 1").select("key", "main"))
+    rows = scratch.save(buckets.join(largest, "key").select("key", "id", "cluster", (F.col("cluster") != F.col("main")).alias("beside")))
     sets = scratch.save(sets.join(rows.select("id").distinct(), "id", "left_semi"))
     sized = rows.join(sets.select("id", F.octet_length("shingles").alias("bytes")), "id")
-    blocks = sized.groupBy("key").agg(F.ceil(F.greatest(
-        F.count("*") / BLOCK_ROWS, F.sum("bytes") / BLOCK_BYTES, F.lit(1))).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), "blocks").cast("int")
-    cells = (rows.join(blocks, "key").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .where("blocks = 1 or own <> other")
-             .select("id", "cluster", "key", F.least("own", "other").alias("one"),
-                     F.greatest("own", "other").alias("two")))
-    return (cells.join(sets, "id").groupBy("key", "one", "two")
+
+    def blocks(counted, size):
+        return F.ceil(F.greatest(F.count(counted) / BLOCK_ROWS, F.sum(size) / BLOCK_BYTES, F.lit(1))).cast("int")
+
+    beside = F.when(F.col("beside"), F.col("bytes"))
+    blocked = sized.groupBy("key").agg(blocks("bytes", "bytes").alias("all_blocks"), blocks(beside, beside).alias("minor_blocks"))
+    dealt = rows.join(blocked, "key").withColumn("hash", F.xxhash64("id"))
+
+    def cells(minor: bool) -> DataFrame:
+        """Each row in its own block, once for each block of the other side."""
+        own, other = ("minor_blocks", "all_blocks") if minor else ("all_blocks", "minor_blocks")
+        spread = (dealt.where("beside") if minor else dealt).select(
+            "id", "cluster", "key", F.lit(minor).alias("minor"), F.pmod("hash", own).cast("int").alias("own"),
+            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias("other"))
+        return spread.withColumnsRenamed({"own": "one", "other": "two"} if minor else {"own": "two", "other": "one"})
+
+    return (cells(True).unionByName(cells(False)).join(sets, "id").groupBy("key", "one", "two")
             .applyInArrow(_links(percent), "a long, b long").distinct())

@@ -13,11 +13,9 @@ documents form groups.
    members with one leader, so a bucket of a million copies gives a million
    comparisons. The sketches' similarity estimate, corrected for registers that
    agree by chance, drops hopeless pairs; the rest are verified on full sets.
-4. Links merge groups. Then keys of two bands, other ones each time, deal the
-   documents to smaller buckets, and those that hold members of several groups
-   are searched with four random leaders, until a search links nothing new.
-5. Where a band key is still shared by several groups, all its documents are
-   compared with each other on full sets.
+4. Links merge groups. Where a band key is still shared by several groups, the
+   documents outside its largest group are compared with all others of the key
+   on full sets.
 
 A pair at the threshold shares no band key with a probability of 0.00003;
 more similar pairs are missed still less often.
@@ -45,8 +43,6 @@ MANTISSA_BITS = 10
 SIMILARITY_PERCENT = 75
 #: Standard deviations that an estimate may lie below the threshold before a pair is dropped.
 ESTIMATE_MARGIN = 4.0
-#: Leaders of each bucket in the searches after the first.
-LATER_LEADERS = 4
 
 _SEEDS = mix(np.arange(1, 2 * BUCKETS + 1, dtype=np.uint64)) >> np.uint64(32)
 _FACTORS = _SEEDS[:BUCKETS].astype(np.uint32) | np.uint32(1)
@@ -180,28 +176,19 @@ def _cluster(texts: DataFrame, sketches: DataFrame, classes: DataFrame, percent:
     """(least, cluster) of the class representatives that were linked with others."""
     representatives = sketches.join(classes.select(F.col("least").alias("id")), "id", "left_semi")
     keys = representatives.select("id", F.explode("bands").alias("key"))
-    crowded = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    crowded = scratch.save(keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+                           .where("first < last"))
     candidates = keys.join(crowded, "key", "left_semi").select("id").distinct()
     members = scratch.save(representatives.join(candidates, "id", "left_semi")
                            .select("id", "size", "sketch", "bands").dropDuplicates(["id"]))
     member_texts = scratch.save(texts.join(members.select("id"), "id", "left_semi"))
-    clusters = members.select("id", F.col("id").alias("cluster"))
-    search, compared = 0, None
-    while True:
-        pairs = _pairs(members, clusters, search)
-        if compared:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = scratch.save(pairs)
-        compared = compared.union(pairs) if compared else pairs
-        links = scratch.save(_links(pairs, members, clusters, member_texts, percent))
-        search += 1
-        if not links.isEmpty():
-            clusters = merge_clusters(clusters, links, scratch)
-        elif search > 1:
-            break
-    # The first search compared each band's least id with all others; what is left are the pairs without it.
-    rest = (members.select("id", F.explode("bands").alias("key"))
-            .join(crowded.select("key", "first"), "key").where("id > first").select("key", "id"))
+    shared_keys = (members.select("id", F.explode("bands").alias("key"))
+                   .join(crowded.select("key", "first"), "key").where("id > first"))
+    pairs = shared_keys.select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
+    links = scratch.save(_links(pairs, members, member_texts, percent))
+    clusters = merge_clusters(members.select("id", F.col("id").alias("cluster")), links, scratch)
+    # Each band's least id has met all others; what is left are the pairs without it.
+    rest = shared_keys.select("key", "id")
     several = rest.join(clusters, "id").groupBy("key").agg(
         F.min("cluster").alias("low"), F.max("cluster").alias("high")).where("low < high")
     rest = scratch.save(rest.join(several, "key", "left_semi"))
@@ -211,33 +198,13 @@ def _cluster(texts: DataFrame, sketches: DataFrame, classes: DataFrame, percent:
     return merge_clusters(clusters, links, scratch).select(F.col("id").alias("least"), "cluster")
 
 
-def _pairs(members: DataFrame, clusters: DataFrame, search: int) -> DataFrame:
-    """Pairs (a, b) of each bucket's members with its leaders, where their clusters differ."""
-    keys, leaders = F.col("bands"), [F.col("id")]
-    if search:
-        keys = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda place: F.xxhash64(
-            F.get("bands", place), F.get("bands", (place + 2 * search - 1) % BANDS)))
-        leaders = [F.xxhash64("id", "key", F.lit(search), F.lit(turn)) for turn in range(LATER_LEADERS)]
-    rows = members.join(clusters, "id").select("id", "cluster", F.explode(keys).alias("key"))
-    least = [F.min(F.struct(order.alias("order"), F.col("id"), F.col("cluster"))) for order in leaders]
-    led = (rows.groupBy("key")
-           .agg(F.array(*least).alias("leaders"), F.min("cluster").alias("low"), F.max("cluster").alias("high"))
-           .where("low < high").select("key", F.explode("leaders").alias("leader"))
-           .select("key", F.col("leader.id").alias("b"), F.col("leader.cluster").alias("b_cluster")))
-    return (rows.join(led, "key").where("cluster <> b_cluster")
-            .select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct())
-
-
-def _links(pairs: DataFrame, members: DataFrame, clusters: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between the clusters of those pairs that are similar."""
+def _links(pairs: DataFrame, members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Those pairs (a, b) that are similar."""
     def side(table: DataFrame, name: str) -> DataFrame:
         return table.select(*[F.col(c).alias(name if c == "id" else f"{name}_{c}") for c in table.columns])
 
     sketched = members.select("id", "size", "sketch")
     likely = pairs.join(side(sketched, "a"), "a").join(side(sketched, "b"), "b").mapInArrow(
         _promising(percent), "a long, b long")
-    similar = likely.join(side(texts, "a"), "a").join(side(texts, "b"), "b").mapInArrow(
+    return likely.join(side(texts, "a"), "a").join(side(texts, "b"), "b").mapInArrow(
         _verified(percent), "a long, b long")
-    owner = clusters.select(F.col("id"), F.col("cluster"))
-    return (similar.join(side(owner, "a"), "a").join(side(owner, "b"), "b")
-            .select(F.col("a_cluster").alias("a"), F.col("b_cluster").alias("b")).distinct())

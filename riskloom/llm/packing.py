@@ -14,6 +14,7 @@ piece of a length goes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import closing
 from zlib import crc32
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.storage import Scratch
-from riskloom.llm.tokenizing import encoder, read_tokenizer
+from riskloom.llm.tokenizing import TextEncoder, read_tokenizer
 
 SEQUENCE_TOKENS = 2048
 
@@ -82,8 +83,7 @@ def _places(fillings: list[tuple[list[int], int]]) -> np.ndarray:
 
 
 def _cut(tokenizer_json: str, capacity: int, end_id: int):
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer_json).encode
+    def pieces(batches: Iterator[pa.RecordBatch], encode) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
@@ -102,6 +102,10 @@ def _cut(tokenizer_json: str, capacity: int, end_id: int):
             columns = zip(*rows) if rows else [[]] * 7
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with closing(TextEncoder(tokenizer_json)) as encoder:
+            yield from pieces(batches, encoder.encode)
+
     return cut
 
 

@@ -8,23 +8,24 @@ however many jobs ask for it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import closing
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.storage import Scratch
-from riskloom.llm.tokenizing import encoder, read_tokenizer, tokenizer_version
+from riskloom.llm.tokenizing import TextEncoder, read_tokenizer, tokenizer_version
 from riskloom.session import path_exists
 
 
 def _count(tokenizer_json: str):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer_json).encode
-        for batch in batches:
-            yield pa.RecordBatch.from_pydict({
-                "digest": batch["digest"],
-                "n_tokens": pa.array([len(ids) for ids in encode(batch["text"])], pa.int64())})
+        with closing(TextEncoder(tokenizer_json)) as encoder:
+            for batch in batches:
+                yield pa.RecordBatch.from_pydict({
+                    "digest": batch["digest"],
+                    "n_tokens": pa.array([len(ids) for ids in encoder.encode(batch["text"])], pa.int64())})
 
     return count
 

@@ -1,7 +1,7 @@
 """Token ids of whole texts by a tokenizer file, fast enough for a corpus.
 
 The ``tokenizers`` library encodes about a megabyte per second and core. Texts
-repeat their words, so each Python worker remembers the ids of the pieces
+repeat their words, so each task remembers the ids of the pieces
 between spaces and encodes only new ones. In a byte-level tokenizer that splits
 text before merging, a space that follows a non-space character always starts a
 token, so the ids of a text are those of its pieces. New pieces are merged by
@@ -11,8 +11,8 @@ spaces after white space, and tokenizers of other kinds, go to ``tokenizers``.
 
 from __future__ import annotations
 
+import ctypes
 import json
-from functools import lru_cache
 from hashlib import sha256
 
 import numpy as np
@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from riskloom.llm.words import byte_table, find_words, slices, text_bytes
 
-#: Pieces remembered per worker, about 15 MB; the memory is then started anew.
+#: Pieces remembered per task, about 15 MB; the memory is then started anew.
 REMEMBERED_PIECES = 300_000
 
 _NOT_SPACE = byte_table(b" ")
@@ -69,6 +69,15 @@ class TextEncoder:
             self._bytes[list(ranks.values())] = [len(token) for token in ranks]
         self._forget()
 
+    def close(self) -> None:
+        """Give the memory back to the system: the worker lives on for tasks of other kinds."""
+        self._tokenizer = self._merger = None
+        self._forget()
+        # The C library keeps small freed blocks unless it is asked; not every one can be.
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+
     def _forget(self) -> None:
         # Piece i, by ascending hash, has ids pool[start[i]:start[i] + count[i]]; a count of -1 says
         # that the ids may depend on what follows.
@@ -144,12 +153,6 @@ class TextEncoder:
         return encoded
 
 
-@lru_cache(maxsize=2)
-def encoder(tokenizer_json: str) -> TextEncoder:
-    """The worker's encoder of a tokenizer, kept between tasks."""
-    return TextEncoder(tokenizer_json)
-
-
 def read_tokenizer(path: str) -> str:
     """Contents of a tokenizer file; a few megabytes, sent to the tasks with the plan."""
     with open(path, encoding="utf-8") as file:
