@@ -153,9 +153,14 @@ def test_distributed_quantiles_equal_percentile(spark):
         assert found[k] == pytest.approx(expected[k], abs=1e-12)
 
 
-def test_one_extreme_value_leaves_the_ranges_even(spark):
+def test_one_extreme_value_leaves_the_slices_even(spark):
     from riskloom.operators import ranking
     points = spark.range(20_000).select(F.lit("a").alias("g"), F.when(F.col("id") == 0, 1e15).otherwise(
         F.col("id").cast("double")).alias("v"))
-    sizes = [r["count"] for r in ranking.value_ranges(points, ["g"], "v").groupBy("_range").count().collect()]
-    assert len(sizes) == ranking.RANGES and max(sizes) < 3 * 20_000 / ranking.RANGES
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        sizes = [r["count"] for r in ranking.sorted_slices(points, ["g"], "v").groupBy(ranking.SLICE).count().collect()]
+    finally:
+        spark.conf.set(merging, "true")
+    assert len(sizes) == 8 and max(sizes) < 2 * 20_000 / 8
