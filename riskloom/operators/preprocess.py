@@ -103,12 +103,19 @@ def fit_one_hot_frequency(train: DataFrame, columns) -> DataFrame:
 
 
 def one_hot_exprs(vocab_rows) -> list:
-    """0/1 expressions for collected vocabulary rows (column, value, output_column)."""
-    out = []
+    """0/1 expressions for collected vocabulary rows (column, value, output_column).
+
+    Column names ignore case, so a name that is taken gets an underscore more.
+    """
+    out, taken = [], set()
     for r in vocab_rows:
+        name = r["output_column"]
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
         c = F.col(r["column"])
         hit = c.isNull() if r["value"] is None else (c == F.lit(r["value"]))
-        out.append(F.when(hit, 1).otherwise(0).alias(r["output_column"]))
+        out.append(F.when(hit, 1).otherwise(0).alias(name))
     return out
 
 

@@ -9,7 +9,7 @@ import tempfile
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from riskloom.operators import metrics, training
+from riskloom.operators import metrics, preprocess, training
 
 SCHEMA = ("Customer_ID string, loan_start_date date, snapshot_date date, Age int, Num_Bank_Accounts int, "
           "Changed_Credit_Limit double, Monthly_Balance double, Occupation string, Credit_Mix string, "
@@ -58,6 +58,14 @@ def test_missing_scoring_columns_are_filled_as_at_training(spark):
     assert scored.where(F.col("score").isNull()).count() == 0
 
 
+def test_categories_that_differ_by_case_have_columns_of_their_own(spark):
+    df = spark.createDataFrame([("Chef",), ("chef",), ("chef",), (None,)], "Occupation string")
+    vocab = preprocess.fit_one_hot_frequency(df, ["Occupation"]).orderBy("position").collect()
+    encoded = df.select(*preprocess.one_hot_exprs(vocab))
+    assert encoded.columns == ["Occupation_chef", "Occupation_Chef_"]
+    assert sorted(map(tuple, encoded.collect())) == [(0, 0), (0, 1), (1, 0), (1, 0)]
+
+
 def test_sampled_parameters_are_distinct_and_seeded():
     a = training.sample_params()
     assert len(a) == 10 and len({tuple(sorted(p.items())) for p in a}) == 10
