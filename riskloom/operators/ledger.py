@@ -152,3 +152,24 @@ def roll_rates(ledger_raw: DataFrame) -> DataFrame:
         F.count("*").alias("n_loans"))
     # At most sixteen rows a month are left to share out.
     return moves.withColumn("share", F.col("n_loans") / F.sum("n_loans").over(Window.partitionBy("month", "from_state")))
+
+
+def reconcile(ledger_raw: DataFrame, tolerance: float = 0.02) -> DataFrame:
+    """Instalments that don't follow from the loan's previous one.
+
+    The latest extract of each instalment counts. ``n_missing`` is how many
+    instalments are skipped before this one; ``gap`` is what the balance lacks
+    after the payment (null behind skipped instalments and unknown amounts). A
+    loan begins with its amount as the balance before instalment 0. Gaps below
+    ``tolerance`` are rounding.
+    """
+    latest = latest_state(ledger_raw.select("loan_id", "installment_num", "extract_ts", "loan_amt", "paid_amt", "balance"),
+                          ("loan_id", "installment_num"))
+    order = Window.partitionBy("loan_id").orderBy("installment_num")
+    last = F.lag("installment_num").over(order)
+    before = F.when(last.isNull(), F.col("loan_amt")).otherwise(F.lag("balance").over(order))
+    compared = latest.select(
+        "loan_id", F.col("installment_num").cast("int"), (F.col("installment_num") - F.coalesce(last, F.lit(-1)) - 1).cast("long").alias("n_missing"),
+        F.round((before - F.col("paid_amt") - F.col("balance")).cast("double"), 2).alias("gap"))
+    return compared.withColumn("gap", F.when(F.col("n_missing") <= 0, F.col("gap"))).where(
+        (F.col("n_missing") > 0) | (F.abs("gap") >= tolerance))

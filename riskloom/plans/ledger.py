@@ -89,3 +89,8 @@ def prior_loan_history(spark: SparkSession, root: str) -> DataFrame:
 def roll_rates(spark: SparkSession, root: str) -> DataFrame:
     """Monthly moves of loans between arrears states."""
     return ledger.roll_rates(raw(spark, root, "lms_loan_daily"))
+
+
+def ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Skipped instalments and balances that don't follow from the payments."""
+    return ledger.reconcile(raw(spark, root, "lms_loan_daily"))

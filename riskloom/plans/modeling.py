@@ -6,7 +6,7 @@ import datetime
 import json
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.config import (
@@ -22,7 +22,7 @@ from riskloom.config import (
     SEARCH_DRAWS,
     TOP_FEATURES,
 )
-from riskloom.operators import drift, gold, ledger, metrics, preprocess, splits, training
+from riskloom.operators import drift, gold, ledger, metrics, preprocess, screening, splits, training
 from riskloom.plans.inputs import feature_store, feature_store_plan, label_store, shift_month, silver_table, store_months
 from riskloom.session import fresh_work_dir
 from riskloom.sources.sinks import materialize, write_by_month, write_table
@@ -135,6 +135,12 @@ def null_profile(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) ->
     return preprocess.null_profile(train.select(*store_cols), covered)
 
 
+def information_value(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """How well each feature separates defaulting from paying loans on train rows."""
+    train = _train_rows(spark, root, as_of)
+    return screening.information_value(train, [c for c in feature_store_plan(spark, root).columns if c not in STORE_META])
+
+
 # ------------------------------------------------------------------ whole-history build
 
 def history_loans(spark: SparkSession, root: str, cutoff: str = HISTORY_ORIGINATION_CUTOFF) -> DataFrame:
@@ -325,6 +331,9 @@ def save_candidate(spark, model: PipelineModel, prep, version: str, model_root:
     long = drift.to_long(base.select("snapshot_date", *monitored), monitored) if monitored else None
     deciles = ({r["variable"]: r["edges"] for r in drift.decile_edges(long, ["variable"]).collect()}
                if long is not None else {})
+    text = [c for c in prep.feature_columns if c not in prep.numeric_inputs]
+    typical = {r["column"]: r["fill_number"] if r["fill_text"] is None else r["fill_text"]
+               for r in preprocess.fit_median_mode(base, prep.numeric_inputs, text).collect()}
     doc = {
         "model_version": version,
         "timestamp": datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%d %H:%M:%S"),
@@ -337,6 +346,7 @@ def save_candidate(spark, model: PipelineModel, prep, version: str, model_root:
                        "feature_importance_gain": [{"feature": f, "gain": g} for f, g in gains],
                        "baseline_feature_stats": {v: {"quantiles": q} for v, q in deciles.items()}},
         "input_columns": prep.input_order,
+        "typical_values": typical,
         "feature_schema": {f.name: f.dataType.simpleString() for f in rows.schema.fields
                            if f.name in prep.feature_columns},
     }
@@ -376,6 +386,17 @@ def score_months(features: DataFrame, model: PipelineModel, meta: dict, deployed
                          F.lit(meta["model_version"]).alias("model_version"), "snapshot_date")
 
 
+def _deployed(spark, root, deployed_from, model_dir):
+    """The saved candidate in ``model_dir``, or else the one that the month before the deployment trains."""
+    if model_dir is None:
+        model_root = fresh_work_dir(spark, "models")
+        trained = train_candidate(spark, root, shift_month(deployed_from, -1), model_root).first()
+        if trained is None:
+            raise FileNotFoundError("no deployed model: too few aligned training months")
+        model_dir = f"{model_root}/{trained['model_version']}"
+    return load_deployed(spark, model_dir)
+
+
 def batch_score(spark: SparkSession, root: str, deployed_from: str = FIRST_DEPLOYMENT,
                 model_dir: str | None = None) -> DataFrame:
     """Score the new loans of every month from the deployment on with the deployed model.
@@ -385,14 +406,35 @@ def batch_score(spark: SparkSession, root: str, deployed_from: str = FIRST_DEPLO
     Predictions are written per month (replacing only the scored months) and
     read back.
     """
-    if model_dir is None:
-        model_root = fresh_work_dir(spark, "models")
-        trained = train_candidate(spark, root, shift_month(deployed_from, -1), model_root).first()
-        if trained is None:
-            raise FileNotFoundError("no deployed model: too few aligned training months")
-        model_dir = f"{model_root}/{trained['model_version']}"
-    model, meta = load_deployed(spark, model_dir)
+    model, meta = _deployed(spark, root, deployed_from, model_dir)
     preds = score_months(feature_store(spark, root, since=deployed_from), model, meta, deployed_from)
     out = f"{fresh_work_dir(spark, 'predictions')}/predictions"
     write_by_month(preds, out)
     return spark.read.schema(preds.schema).parquet(out).select(*preds.columns)
+
+
+def score_reasons(spark: SparkSession, root: str, month: str = DEFAULT_AS_OF, deployed_from: str = FIRST_DEPLOYMENT,
+                  model_dir: str | None = None, k: int = 4) -> DataFrame:
+    """The features that raise the default score of each loan of a month most, for the model that ``batch_score`` uses."""
+    model, meta = _deployed(spark, root, deployed_from, model_dir)
+    return reasons(feature_store(spark, root, months=[month]), model, meta, k)
+
+
+def reasons(features: DataFrame, model: PipelineModel, meta: dict, k: int = 4) -> DataFrame:
+    """Up to ``k`` features per new loan with the greatest effects above 0 on its score.
+
+    A feature's effect is the loan's score minus that with the feature set to
+    its typical value, the median or most frequent value of the model's train rows.
+    """
+    cohort = features.where(F.col("loan_start_date") == F.col("snapshot_date"))
+    loans = training.align_to_training(cohort, meta["feature_schema"], KEYS)
+    scored = training.positive_probability(model.transform(training.with_typical_values(loans, meta["typical_values"])))
+    # A loan has one row per feature, so its rows are few.
+    loan = Window.partitionBy(*KEYS)
+    effects = scored.select(*KEYS, training.REPLACED, "score").withColumn(
+        "prediction_score", F.max(F.when(F.col(training.REPLACED).isNull(), F.col("score"))).over(loan)).withColumn(
+        "effect", F.col("prediction_score") - F.col("score")).where("effect > 0")
+    ranked = effects.withColumn("rank", F.row_number().over(loan.orderBy(F.desc("effect"), training.REPLACED)))
+    return ranked.where(F.col("rank") <= k).select(
+        *KEYS, "rank", F.col(training.REPLACED).alias("feature"), "effect", "prediction_score",
+        F.lit(meta["model_version"]).alias("model_version"))

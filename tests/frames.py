@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 RAW_TABLES = ("features_attributes", "features_financials", "feature_clickstream", "lms_loan_daily",
-              "score_log", "model_metadata")
+              "score_log", "candidate_scores", "model_metadata")
 
 
 def _norm(v, digits: int = 9):

@@ -10,6 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from riskloom.operators import metrics, preprocess, training
+from riskloom.plans import modeling
 
 SCHEMA = ("Customer_ID string, loan_start_date date, snapshot_date date, Age int, Num_Bank_Accounts int, "
           "Changed_Credit_Limit double, Monthly_Balance double, Occupation string, Credit_Mix string, "
@@ -70,3 +71,26 @@ def test_sampled_parameters_are_distinct_and_seeded():
     a = training.sample_params()
     assert len(a) == 10 and len({tuple(sorted(p.items())) for p in a}) == 10
     assert a == training.sample_params()
+
+
+def test_reasons_equal_scoring_each_loan_with_one_typical_feature(spark):
+    train, loans = spark.createDataFrame(_rows(), SCHEMA), spark.createDataFrame(_rows(40, 9), SCHEMA)
+    prep = training.fit_preprocessing(train)
+    model = training.build_pipeline(prep, training.gbt({"n_estimators": 10})).fit(train)
+    typical = {"Age": 50.0, "Delay_from_due_date": 10.0, "Credit_Mix": "Good", "Occupation": "Chef", "Monthly_Balance": 50.0}
+    meta = {"feature_schema": {f.name: f.dataType.simpleString() for f in train.schema.fields if f.name in prep.feature_columns},
+            "typical_values": typical, "model_version": "m"}
+
+    def scores(rows):
+        return {r["Customer_ID"]: r["score"] for r in training.positive_probability(model.transform(rows)).collect()}
+
+    base, want = scores(loans), {}
+    for name, value in typical.items():
+        for customer, score in scores(loans.withColumn(name, F.lit(value))).items():
+            if base[customer] > score:
+                want.setdefault(customer, []).append((score - base[customer], name))
+    found = {}
+    for r in modeling.reasons(loans, model, meta, k=2).orderBy("Customer_ID", "rank").collect():
+        assert r["prediction_score"] == base[r["Customer_ID"]] and r["rank"] == len(found.get(r["Customer_ID"], [])) + 1
+        found.setdefault(r["Customer_ID"], []).append((-r["effect"], r["feature"]))
+    assert found == {customer: sorted(own)[:2] for customer, own in want.items()} and len(found) > 10
