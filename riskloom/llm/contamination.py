@@ -2,9 +2,10 @@
 
 The index lists where each word of the benchmark occurs in the corpus: document
 and position, sorted by word. Every window of ten benchmark words is looked up
-from its two rarest words: their lists, moved by the words' offsets in the item,
-must meet at one alignment of item and document. Only these alignments are then
-compared word by word, again from the index.
+from its four rarest words: two of their lists, moved by the words' offsets in the
+item, must meet at one alignment of item and document. Two other words in the
+window can't prevent that. Only these alignments are then compared word by word,
+again from the index.
 
 Everything here is made of DataFrame functions.
 """
@@ -19,6 +20,8 @@ from riskloom.llm.storage import Scratch
 WINDOW_WORDS = 10
 #: A window is near if so many of its ten words stand in their places.
 NEAR_WORDS = 8
+#: Twice as many as must meet, so that as many other words as a near window has leave enough.
+SEED_WORDS = 4
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -48,7 +51,7 @@ def find_contamination(documents: DataFrame, items: DataFrame, id_column: str =
     ``n_items`` and ``items_sha256`` (how many items have passages here, and the
     digest of their sorted ids, joined by commas), ``contaminated`` (whether any
     word is hit) and ``n_near_items`` (items of which a window is here with one
-    or two other words). Null and empty texts have no words. Rows that repeat an
+    or two words changed, or one added or left out). Null and empty texts have no words. Rows that repeat an
     id and text get equal results. Items without an id count by their hits only.
     """
     scratch = Scratch(documents.sparkSession, "contamination")
@@ -62,21 +65,23 @@ def find_contamination(documents: DataFrame, items: DataFrame, id_column: str =
                          .sortWithinPartitions("term"))
 
     alignments = scratch.save(_alignments(index, items, scratch))
-    # Each word of an aligned item is expected at one place of the document.
+    # Each word of an aligned item is expected at one place of the document, or next to it behind an added or missing word.
     expected = alignments.join(items, "item").select(
-        "document", "item", "item_id", "shift", F.col("position").alias("place"),
-        (F.col("shift") + F.col("position")).alias("position"), "term")
+        "document", "item", "item_id", "shift", F.col("position").alias("place"), "term",
+        F.explode(F.array(*[F.lit(step) for step in (0, -1, 1)])).alias("step")).withColumn(
+        "position", F.col("shift") + F.col("place") + F.col("step"))
     aligned = index.join(alignments.select("document").distinct(), "document", "left_semi")
-    met = expected.join(aligned, ["document", "position", "term"]).dropDuplicates(
-        ["document", "item", "shift", "place"])
+    met = expected.join(aligned, ["document", "position", "term"]).groupBy(
+        "document", "item", "item_id", "shift", "place").agg(F.max((F.col("step") == 0).cast("int")).alias("straight"))
     length = F.least(F.lit(WINDOW_WORDS), F.col("n_words"))
     ahead = (Window.partitionBy("document", "item", "shift").orderBy("place")
              .rangeBetween(Window.currentRow, WINDOW_WORDS - 1))
     sizes = items.groupBy("item").agg(F.count("*").cast("int").alias("n_words"))
-    windows = scratch.save(met.join(sizes, "item").withColumns({"in_place": F.count("*").over(ahead), "length": length})
-                           .where(F.col("in_place") * WINDOW_WORDS >= F.col("length") * NEAR_WORDS)
-                           .select("document", "item", "item_id", "position", "length",
-                                   (F.col("in_place") == F.col("length")).alias("exact")))
+    windows = scratch.save(met.join(sizes, "item").withColumns({
+        "near": F.count("*").over(ahead), "in_place": F.sum("straight").over(ahead), "length": length})
+        .where(F.col("near") * WINDOW_WORDS >= F.col("length") * NEAR_WORDS)
+        .select("document", "item", "item_id", (F.col("shift") + F.col("place")).alias("position"), "length",
+                (F.col("in_place") == F.col("length")).alias("exact")))
 
     exact = windows.where("exact")
     hits = (exact.select("document", F.explode(F.sequence("position", F.expr("position + length - 1"))).alias("at"))
@@ -96,23 +101,20 @@ def find_contamination(documents: DataFrame, items: DataFrame, id_column: str =
 
 
 def _alignments(index: DataFrame, items: DataFrame, scratch: Scratch) -> DataFrame:
-    """(document, item, shift) where the two rarest words of some window stand at their offsets."""
+    """(document, item, shift) where two of the rarest words of the item's windows stand at their offsets."""
     counts = index.groupBy("term").agg(F.count("*").alias("occurrences"))
     ranked = items.join(counts, "term", "left").fillna(0, ["occurrences"])
     last = F.greatest(F.max("position").over(Window.partitionBy("item")) - (WINDOW_WORDS - 1), F.lit(0))
+    # Of a window with three words that no document has, too little can be found.
+    absent = F.size(F.filter("words", lambda word: word["occurrences"] == 0))
     windows = (ranked.withColumn("last", last)
                .withColumn("window", F.explode(F.sequence(F.greatest(F.col("position") - (WINDOW_WORDS - 1), F.lit(0)),
                                                           F.least("position", "last"))))
                .groupBy("item", "window").agg(F.sort_array(F.collect_list(
                    F.struct("occurrences", "position", "term"))).alias("words"))
-               .where(F.col("words")[0]["occurrences"] > 0))
-    seeds = windows.select("item", F.posexplode(F.slice("words", 1, 2)).alias("role", "word"),
-                           (F.size("words") > 1).alias("paired")).select(
-        "item", "role", "paired", F.col("word.position").alias("place"), F.col("word.term").alias("term"))
-    seeds = scratch.save(seeds.groupBy("item", "place", "term").agg(
-        F.max((F.col("role") == 0).cast("int")).alias("first"), F.max((F.col("role") == 1).cast("int")).alias("second"),
-        F.min(F.col("paired").cast("int")).alias("paired")))
+               .where(absent <= WINDOW_WORDS - NEAR_WORDS))
+    seeds = windows.select("item", F.explode(F.slice("words", 1, SEED_WORDS)).alias("word"), (F.size("words") == 1).alias("alone"))
+    seeds = scratch.save(seeds.select("item", "alone", F.col("word.position").alias("place"), F.col("word.term").alias("term")).distinct())
     met = index.join(seeds, "term").groupBy("document", "item", (F.col("position") - F.col("place")).alias("shift"))
-    return met.agg(F.max("first").alias("first"), F.max("second").alias("second"), F.min("paired").alias("paired"),
-                   (F.max("place") - F.min("place")).alias("spread")).where(
-        "first = 1 and (paired = 0 or second = 1 and spread > 0)").select("document", "item", "shift")
+    return met.agg(F.bool_or("alone").alias("alone"), (F.max("place") - F.min("place")).alias("spread")).where(
+        "alone or spread > 0").select("document", "item", "shift")
