@@ -2,8 +2,9 @@
 
 Texts rarely mark paragraphs in a way that survives copying, so a paragraph here
 is a sentence of at least eight words, with any shorter ones before it; sentences
-of over 40 words are cut at words chosen by their hash. The same passage is thus
-cut alike wherever it stands.
+of over 40 words are cut at words chosen by their hash. Where short lines or
+sentences add up to over 40 words, about every other one ends a paragraph, chosen
+by its last words. The same passage is thus cut alike wherever it stands.
 
 1. Each paragraph gets a few MinHash keys of its five-word shingles, as few as
    reach the wanted recall.
@@ -60,7 +61,11 @@ def _paragraphs(texts: pa.Array):
     at = np.flatnonzero(stops)
     length = np.diff(at, prepend=-1)
     cut = last | ((mix(words.hashes) % np.uint64(_CUT_EVERY) == 0) & np.repeat(length > LONG_SENTENCE_WORDS, length))
-    cut[at[length >= SENTENCE_WORDS]] = True
+    whole = last.copy()
+    whole[at[length >= SENTENCE_WORDS]] = True
+    size = np.diff(np.flatnonzero(whole), prepend=-1)
+    ending = mix(words.hashes + mix(np.concatenate([np.zeros(1, np.uint64), words.hashes[:-1]])[:len(text)]))
+    cut |= whole | (stops & np.repeat(size > LONG_SENTENCE_WORDS, size) & (ending % np.uint64(2) == 0))
     stop = np.flatnonzero(cut) + 1
     start = np.concatenate([[0], stop[:-1]]).astype(np.int64) if len(stop) else stop
     keep = stop - start >= SHINGLE_WORDS

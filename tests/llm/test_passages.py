@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from hashlib import sha256
 
@@ -43,6 +44,25 @@ def test_copies_are_found_behind_a_reworded_version(documents, sentence):
     assert found == {200 + i: 100 + i for i in range(40)}
 
 
+def test_passages_of_short_lines_are_found(documents, sentence):
+    chosen = random.Random(6)
+
+    def lines(seed, words):
+        own, made = sentence(seed, words).split(), []
+        while own:
+            size = chosen.randint(2, 7)
+            made.append(" ".join(own[:size]))
+            own = own[size:]
+        return "\n".join(made)
+
+    passages = [lines(5000 + i, chosen.randint(55, 150)) for i in range(100)]
+    rows = [(side * 1000 + i, "\n".join([lines(6000 + side * 500 + i, 200), passage, lines(8000 + side * 500 + i, 200)]))
+            for i, passage in enumerate(passages) for side in (0, 1)]
+    found = repeated_passages(documents([*rows, *[(3000 + i, lines(9000 + i, 300)) for i in range(50)]])).collect()
+    assert len({r.doc_id for r in found if r.kept_in == r.doc_id - 1000}) >= 90
+    assert {r.doc_id for r in found} <= {1000 + i for i in range(100)}
+
+
 def _words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
@@ -75,3 +95,17 @@ def test_contamination_equals_a_plain_search(spark, documents, sentence, odd_tex
     assert {r.doc_id for r in found if r.n_near_items} >= {len(odd_texts) + 7}
     assert find_contamination(documents([]), benchmark).count() == 0
     assert find_contamination(documents([(1, "a b")]), benchmark.limit(0)).first().n_hit == 0
+
+
+def test_items_with_any_word_changed_added_or_left_out_are_near(spark, documents, sentence):
+    words = [f"{w}{i}" for i, w in enumerate(sentence(77, 10).split())]
+    near = [[*words[:i], *middle, *words[i + skip:]] for i in range(10) for middle, skip in ((["other"], 1), (["other"], 0), ([], 1))]
+    near += [["x" if place in (i, j) else word for place, word in enumerate(words)] for i in range(10) for j in range(i)]
+    far = [["x" if place % 3 == 0 else word for place, word in enumerate(words)], words[::-1]]
+    around = sentence(78, 30)
+    texts = [f"{around} {' '.join(own)} {around}" for own in [*near, *far]]
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id int, text string")
+    # Alone in the corpus, each text lacks the words that it changed.
+    for rows in ([*enumerate(texts)], [(4, texts[4])], [(0, texts[0])]):
+        for r in find_contamination(documents(rows), benchmark).collect():
+            assert r.n_near_items + r.contaminated == (r.doc_id < len(near)), texts[r.doc_id]
