@@ -42,6 +42,7 @@ _SLICE = 4096
 #: What each word's count lends to the words that no other document has.
 DISCOUNT = 0.75
 _BORDER = 0x20
+_TEXT_STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
 @dataclass
@@ -208,9 +209,11 @@ def _score(network: WindowNetwork, vocabulary: tuple[np.ndarray, np.ndarray], sp
                 pairs, first, end, last = _letter_pairs(part["text"], words)
                 spelled = np.concatenate([[0.0], np.cumsum(spelling[pairs])])
                 text = _owners(words)[rare]
-                order = np.lexsort((words.hashes[rare], text))
-                rare, text = rare[order], text[order]
-                new = np.flatnonzero(np.diff(text, prepend=-1) | (np.diff(words.hashes[rare], prepend=np.uint64(0)) != 0))
+                # One sort brings the occurrences of a word in a text together.
+                key = words.hashes[rare] ^ (text.astype(np.uint64) * _TEXT_STEP)
+                order = np.argsort(key)
+                key, rare, text = key[order], rare[order], text[order]
+                new = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
                 one = rare[new]
                 yield pa.RecordBatch.from_pydict({
                     "document": part["document"].take(pa.array(text[new])), "id": pa.nulls(len(one), pa.int64()),
