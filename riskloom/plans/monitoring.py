@@ -207,7 +207,8 @@ def quantile_bins(spark: SparkSession, root: str, measure: str = "fe_8", baselin
     long = drift.to_long(clicks, [measure])
     base = long.where(F.col("snapshot_date") == F.to_date(F.lit(baseline)))
     edges = drift.decile_edges(base, ["variable"])
-    return (long.join(edges, "variable", "inner")
+    # All rows share one variable: a join by it would bring them into one task.
+    return (long.join(F.broadcast(edges), "variable", "inner")
                 .withColumn("bin", drift.bin_of("value", "edges"))
                 .groupBy("snapshot_date", "bin").agg(F.count("*").alias("n")))
 

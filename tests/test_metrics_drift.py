@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import drift, metrics
+from riskloom.plans import monitoring
 
 
 def _scores(spark, pos, neg, group="g"):
@@ -164,3 +165,19 @@ def test_one_extreme_value_leaves_the_slices_even(spark):
     finally:
         spark.conf.set(merging, "true")
     assert len(sizes) == 8 and max(sizes) < 2 * 20_000 / 8
+
+
+def test_rows_of_one_variable_are_binned_where_they_are(spark, monkeypatch, capsys):
+    clicks = spark.createDataFrame([("2024-01-01", 1), ("2024-01-01", 3), ("2024-02-01", 2)], "day string, fe_8 int")
+    clicks = clicks.select(F.to_date("day").alias("snapshot_date"), "fe_8")
+    monkeypatch.setattr(monitoring, "silver_table", lambda *_: clicks)
+    # Large tables are joined by sorting, which would bring all rows of the variable into one task.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        bins = monitoring.quantile_bins(spark, "")
+        bins.explain()
+        assert "BroadcastHashJoin [variable" in capsys.readouterr().out
+        assert sorted((r["snapshot_date"].month, r["bin"], r["n"]) for r in bins.collect()) == [(1, 1, 1), (1, 10, 1), (2, 5, 1)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
