@@ -99,3 +99,16 @@ def test_feature_store_keys_are_unique(spark, sf0001):
     assert n > 0
     assert store.select("Customer_ID", "loan_start_date").distinct().count() == n
     assert store.where(F.col("snapshot_date") != F.col("loan_start_date")).count() == 0
+
+
+def test_activity_is_added_up_without_sorting_whole_rows(spark, capsys):
+    measures = ["fe_1", "fe_2"]
+    clicks = spark.createDataFrame(
+        [("C", D(2023, 4, 1), 2, None, 7), ("C", D(2023, 4, 1), 1, None, 5), ("C", D(2023, 4, 1), 1, 4, 6), ("C", D(2023, 3, 1), 1, 10, None)],
+        "Customer_ID string, snapshot_date date, extract_ts int, fe_1 int, fe_2 int")
+    found = gold.lookback_activity(clicks, _loans(spark, D(2023, 5, 1)), measures)
+    found.explain()
+    assert "SortAggregate" not in capsys.readouterr().out
+    row = found.where("Customer_ID = 'C'").first()
+    # The month before has two first extracts; the more complete one counts.
+    assert (row["fe_1_LM"], row["fe_2_LM"], row["sum_fe_1_L3M"], row["avg_fe_2_L3M"]) == (4, 6, 14, 6.0)
