@@ -6,6 +6,7 @@ import random
 import re
 from hashlib import sha256
 
+from riskloom.llm import contamination
 from riskloom.llm.contamination import find_contamination
 from riskloom.llm.repeated_passages import remove_passages, repeated_passages
 
@@ -97,6 +98,22 @@ def test_contamination_equals_a_plain_search(spark, documents, sentence, odd_tex
     assert find_contamination(documents([(1, "a b")]), benchmark.limit(0)).first().n_hit == 0
 
 
+def test_words_of_documents_are_dealt_out_once(spark, documents, sentence, monkeypatch):
+    compared, plans = contamination._compared, []
+
+    def watched(*tables):
+        met = compared(*tables)
+        met.collect()
+        plans.append(met._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0])
+        return met
+
+    monkeypatch.setattr(contamination, "_compared", watched)
+    benchmark = spark.createDataFrame([(1, sentence(90, 20))], "item_id int, text string")
+    assert find_contamination(documents([(i, sentence(90 + i, 40)) for i in range(5)]), benchmark).where("contaminated").count() == 1
+    dealt = [line for line in plans[0].splitlines() if "REPARTITION_BY_COL" in line]
+    assert len([line for line in dealt if "ReusedExchange" not in line]) == 1 and len(dealt) == 2
+
+
 def test_items_with_any_word_changed_added_or_left_out_are_near(spark, documents, sentence):
     words = [f"{w}{i}" for i, w in enumerate(sentence(77, 10).split())]
     near = [[*words[:i], *middle, *words[i + skip:]] for i in range(10) for middle, skip in ((["other"], 1), (["other"], 0), ([], 1))]
