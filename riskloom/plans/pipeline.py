@@ -45,7 +45,8 @@ def build_layers(spark: SparkSession, raw_root: str, out_root: str, first: str,
             F.col("snapshot_date").isin([datetime.date.fromisoformat(m) for m in months]))
         bronze = bronze.withColumn("snapshot_date", F.date_format("snapshot_date", "yyyy-MM-dd"))
         df = silver.SILVER_CLEANERS[name](bronze)
-        write_by_month(df, f"{out_root}/silver/{name}", months=months)
+        # Cleaning keeps the rows where they are, and the landed files hold one month each.
+        write_by_month(df, f"{out_root}/silver/{name}", months=months, rebalance=False)
         cleaned[name] = read_by_month(spark, f"{out_root}/silver/{name}", like=df).where(
             F.col("snapshot_date").between(F.to_date(F.lit(first)), F.to_date(F.lit(last))))
     history = month_range(shift_month(first, -lookback), last)

@@ -28,6 +28,20 @@ def test_backfill_equals_month_by_month_and_reruns_change_nothing(spark, sf0001)
     assert [r["snapshot_date"].isoformat() for r in counts] == ["2023-04-01", "2023-05-01", "2023-06-01"]
 
 
+def test_cleaned_months_are_written_where_they_are(spark, sf0001, monkeypatch):
+    write, shuffles = pipeline.write_by_month, {}
+
+    def watched(df, path, *args, **options):
+        # Shuffles are numbered in order, and asking takes a number too.
+        before = spark._jsc.sc().newShuffleId()
+        write(df, path, *args, **options)
+        shuffles[path.split("/")[-2]] = shuffles.get(path.split("/")[-2], 0) + spark._jsc.sc().newShuffleId() - before - 1
+
+    monkeypatch.setattr(pipeline, "write_by_month", watched)
+    pipeline.build_layers(spark, sf0001, tempfile.mkdtemp(prefix="layers-"), "2023-04-01", "2023-05-01")
+    assert shuffles["silver"] == 0 < shuffles["bronze"]
+
+
 def test_month_without_history_is_skipped(spark, sf0001):
     out = tempfile.mkdtemp(prefix="layers-")
     counts = pipeline.build_layers(spark, sf0001, out, "2023-01-01", "2023-01-01").first()
