@@ -145,13 +145,17 @@ def repeated_passages(documents: DataFrame, percent: int = SIMILARITY_PERCENT, r
                             .where("first < last").select("key", "first"))
     places = scratch.save(keys.join(repeated, "key", "left_semi").select("key", "id", "word"))
     wanted = places.groupBy(F.col("id").alias("wanted_id")).agg(F.collect_set("word").alias("wanted"))
-    paragraphs = scratch.save(texts.join(scratch.save(wanted), F.col("id") == F.col("wanted_id"))
-                              .select("id", "text", "wanted").mapInArrow(
+    described = (texts.join(scratch.save(wanted), F.col("id") == F.col("wanted_id"))
+                 .select("id", "text", "wanted").mapInArrow(
         _wanted_sets, "id long, word int, n_words int, start long, stop long, shingles binary")
         .dropDuplicates(["id", "word"]))
+    with_shingles = scratch.write(described)
+    paragraphs = scratch.read(with_shingles, described)
     sets = scratch.save(paragraphs.groupBy("shingles").agg(F.min("id").alias("first"))
                         .withColumn("set", F.monotonically_increasing_id()))
     paragraphs = scratch.save(paragraphs.join(sets.select("shingles", "set"), "shingles").drop("shingles"))
+    # Each different shingle set is in ``sets`` now; the copies of all paragraphs are the largest table here.
+    scratch.delete(with_shingles)
     clusters = _cluster(places.join(paragraphs, ["id", "word"]).select("key", F.col("set").alias("id")).distinct(),
                         sets.select(F.col("set").alias("id"), "shingles"), percent, scratch)
     owned = sets.select(F.col("set").alias("id"), "first").join(clusters, "id")
