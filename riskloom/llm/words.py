@@ -16,7 +16,10 @@ import pyarrow as pa
 
 _BASE = 0x9E3779B97F4A7C55
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_BLOCK_BYTES = 1 << 20
+#: Hashing takes about fifty bytes of memory for each byte of a block, and a worker keeps them.
+_BLOCK_BITS = 17
+_BLOCK_BYTES = 1 << _BLOCK_BITS
+_AHEAD_BYTES = 1 << 12
 _U64 = np.uint64
 
 SHINGLE_WORDS = 5
@@ -94,13 +97,13 @@ def slices(texts: pa.Array, size: int = 1 << 20):
 
 
 def _blocks(data: np.ndarray, first_of_text: np.ndarray, in_word: np.ndarray):
-    """Byte ranges of about a megabyte that never cut a word, so that memory stays
+    """Byte ranges of about ``_BLOCK_BYTES`` that never cut a word, so that memory stays
     bounded for texts of any length."""
     start = 0
     while start < len(data):
         end = min(start + _BLOCK_BYTES, len(data))
         while end < len(data):
-            ahead = slice(end, min(end + _BLOCK_BYTES, len(data)))
+            ahead = slice(end, min(end + _AHEAD_BYTES, len(data)))
             cuts = np.flatnonzero(~in_word[ahead] | first_of_text[ahead])
             if len(cuts):
                 end += int(cuts[0])
@@ -125,7 +128,7 @@ def find_words(texts: pa.Array, table: np.ndarray = SPACE_SEPARATED, ignore_case
         stops = inside.copy()
         stops[:-1] &= ~inside[1:] | edge[1:-1]
         begin, stop = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-        size = 1 << max(20, int(high - low).bit_length())
+        size = 1 << max(_BLOCK_BITS + 1, int(high - low).bit_length())
         sums = np.zeros(high - low + 1, dtype=_U64)
         letters = fold_case(data[low:high]) if ignore_case else data[low:high]
         np.cumsum((letters.astype(_U64) + _U64(1)) * _powers(_BASE, size)[:high - low],
